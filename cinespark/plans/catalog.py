@@ -373,3 +373,37 @@ SELECT DISTINCT TRY_CAST(m.id AS BIGINT) AS id,
 FROM movies_metadata m LEFT JOIN imdb_movies i ON m.imdb_id = i.imdb_title_id
 WHERE regexp_full_match(m.id, '[0-9]+') AND TRY_CAST(m.id AS BIGINT) IS NOT NULL
 """
+
+
+# --- the wide catalog ----------------------------------------------------------------
+
+
+def build_movie_catalog(spark: SparkSession, tables: str, out_dir: str) -> str:
+    """Write the wide movie catalog once for all reports; returns its path.
+
+    Catalog films inner-joined with credits and keywords, left-joined (on
+    ``imdb_id``) to the second source's title record, vote summary and lead
+    actor and actress details.  Tied leads multiply rows.
+    """
+    from cinespark.plans.people import attach_lead_details, lead_cast_profiles
+
+    items = catalog(spark, tables).withColumn("id", digits_id("id")).filter(F.col("id").isNotNull())
+    items = items.join(load(spark, tables, "credits"), "id").join(load(spark, tables, "movie_keywords"), "id")
+    second = load(spark, tables, "imdb_movies").select(
+        "imdb_title_id",
+        *[
+            F.col(c).alias(f"imdb_{c}")
+            for c in ("title", "year", "genre", "director", "writer", "country", "avg_vote", "votes", "metascore")
+        ],
+    )
+    votes = load(spark, tables, "imdb_ratings")
+    enriched = attach_lead_details(second.join(votes, "imdb_title_id"), lead_cast_profiles(spark, tables))
+    wide = items.join(enriched, items["imdb_id"] == enriched["imdb_title_id"], "left").drop("imdb_title_id")
+    path = f"{out_dir}/movie_catalog"
+    wide.write.parquet(path)
+    return path
+
+
+def movie_catalog_build(spark: SparkSession, tables: str) -> DataFrame:
+    """The wide movie catalog table, written once and read back."""
+    return spark.read.parquet(build_movie_catalog(spark, tables, fresh_dir(spark, "movie_catalog")))

@@ -224,6 +224,19 @@ def genre_mean_rating(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+GENRE_MEAN_RATING_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM ratings WHERE {VALID_RATING_PREDICATE}),
+     films AS (SELECT DISTINCT * FROM movies_metadata WHERE regexp_full_match(id, '[0-9]+')),
+     g AS (SELECT DISTINCT TRY_CAST(f.id AS BIGINT) AS tmdbId,
+                  unnest(json_extract_string(replace(f.genres, '''', '"'), '$[*].name')) AS genre
+           FROM films f WHERE json_valid(replace(f.genres, '''', '"'))),
+     mg AS (SELECT DISTINCT l.movieId, g.genre FROM links l JOIN g ON g.tmdbId = l.tmdbId
+            WHERE g.genre IS NOT NULL)
+SELECT mg.genre, count(*) AS ratings, avg(r.rating) AS mean_rating
+FROM r JOIN mg ON mg.movieId = r.movieId GROUP BY mg.genre
+"""
+
+
 # --- favourites --------------------------------------------------------------------------
 
 
