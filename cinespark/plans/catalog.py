@@ -127,6 +127,18 @@ WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
 """
 
 
+def catalog_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalog rows held back by the ingest because their id is not a number."""
+    _, bad_path = ingest_catalog(catalog(spark, tables), fresh_dir(spark, "catalog_ingest"))
+    return spark.read.parquet(bad_path)
+
+
+CATALOG_QUARANTINE_SQL = """
+SELECT *, 'bad_id' AS reason FROM movies_metadata
+WHERE NOT regexp_full_match(id, '[0-9]+') OR TRY_CAST(id AS BIGINT) IS NULL OR id IS NULL
+"""
+
+
 def metadata_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """The catalog written as headed CSV and read back with its declared schema."""
     path = fresh_dir(spark, "metadata_csv") + "/csv"

@@ -67,6 +67,20 @@ def ratings_ingest(spark: SparkSession, tables: str) -> DataFrame:
 RATINGS_INGEST_SQL = f"SELECT DISTINCT * FROM ratings WHERE {VALID_RATING_PREDICATE}"
 
 
+def ratings_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Invalid rating rows with the reason they were held back, as written by the ingest."""
+    _, bad_path = ingest_ratings(ratings(spark, tables), fresh_dir(spark, "ratings_ingest"))
+    return spark.read.parquet(bad_path)
+
+
+RATINGS_QUARANTINE_SQL = """
+SELECT userId, movieId, rating, rated_at,
+       CASE WHEN rating IS NULL OR isnan(rating) THEN 'missing_rating' ELSE 'rating_out_of_range' END AS reason
+FROM ratings
+WHERE rating IS NULL OR isnan(rating) OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+"""
+
+
 def clean_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Valid, distinct ratings (the rows of the clean ratings table), not written."""
     return valid_ratings(spark, tables).distinct()
