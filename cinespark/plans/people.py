@@ -8,7 +8,7 @@ no fallback to the next billed person).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinespark.functions.columns import last_segment, squash_text, year_prefix
@@ -69,9 +69,14 @@ WHERE category IN ('actor', 'actress', 'archive_footage', 'archive_sound', 'cine
 """
 
 
+def filter_id_prefix(df: DataFrame, column: str = "imdb_name_id", prefix: str = "nm") -> DataFrame:
+    """Rows whose ``column`` starts with ``prefix`` (case-sensitive; pushed to the scan)."""
+    return df.filter(F.col(column).startswith(prefix))
+
+
 def person_rows(names: DataFrame) -> DataFrame:
     """People whose id carries the 'nm' prefix (case-sensitive)."""
-    return names.filter(F.col("imdb_name_id").startswith("nm"))
+    return filter_id_prefix(names, "imdb_name_id", "nm")
 
 
 def person_id_filter(spark: SparkSession, tables: str) -> DataFrame:
@@ -140,17 +145,17 @@ GROUP BY imdb_title_id, category
 def lead_profiles(principals: DataFrame, people: DataFrame, roles: list[str] = LEAD_ROLES) -> DataFrame:
     """Top-billed people per (title, role) with their cleaned details.
 
-    One shuffle on (title, role) computes the minimum billing as a window and
-    de-duplicates the leads under the same partitioning; the person details
-    are a left join on the person id.
+    The lowest billing per (title, role) is a partial aggregate joined back
+    on (title, role, ordering) -- not a window, so a title with an enormous
+    credit list is split by adaptive skew handling instead of filling one
+    task.  Repeated credits count once; person details are a left join.
     """
     credited = principals.filter(F.col("category").isin(roles)).select(
         "imdb_title_id", F.col("category").alias("role"), "ordering", F.col("imdb_name_id").alias("lead_id")
     )
-    first = F.min("ordering").over(Window.partitionBy("imdb_title_id", "role"))
+    first = credited.groupBy("imdb_title_id", "role").agg(F.min("ordering").alias("ordering"))
     leads = (
-        credited.withColumn("_first", first)
-        .filter(F.col("ordering") == F.col("_first"))
+        credited.join(first, ["imdb_title_id", "role", "ordering"], "left_semi")
         .select("imdb_title_id", "role", "lead_id")
         .distinct()
     )
