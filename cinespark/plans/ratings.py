@@ -161,6 +161,45 @@ FROM b CROSS JOIN s LEFT JOIN c ON c.bin = b.bin
 """
 
 
+def histogram_sql(source_sql: str, column: str, bins: int = 10) -> str:
+    """DuckDB SQL for equal-width bins of ``column`` over ``source_sql`` (as :func:`histogram`)."""
+    w = f"((s.hi - s.lo) / {bins})"
+    return f"""
+WITH r AS (SELECT {column} AS x FROM ({source_sql}) WHERE {column} IS NOT NULL AND NOT isnan({column})),
+     s AS (SELECT min(x) AS lo, max(x) AS hi FROM r),
+     b AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, {bins + 1})),
+     c AS (SELECT CASE WHEN s.hi = s.lo THEN 1
+                       ELSE least(CAST(floor((r.x - s.lo) / {w}) AS INTEGER) + 1, {bins}) END AS bin, count(*) AS n
+           FROM r, s GROUP BY 1)
+SELECT b.bin, s.lo + (b.bin - 1) * {w} AS bin_lo, s.lo + b.bin * {w} AS bin_hi, coalesce(c.n, 0) AS count
+FROM b CROSS JOIN s LEFT JOIN c ON c.bin = b.bin
+"""
+
+
+def ratings_per_user_histogram(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
+    """Equal-width bins of the per-user rating counts after the support filter."""
+    return histogram(ratings_per_user(spark, tables), "ratings", bins)
+
+
+RATINGS_PER_USER_HISTOGRAM_SQL = histogram_sql(RATINGS_PER_USER_SQL, "CAST(ratings AS DOUBLE)")
+
+
+def ratings_per_movie_histogram(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
+    """Equal-width bins of the per-movie rating counts after the support filter."""
+    return histogram(ratings_per_movie(spark, tables), "ratings", bins)
+
+
+RATINGS_PER_MOVIE_HISTOGRAM_SQL = histogram_sql(RATINGS_PER_MOVIE_SQL, "CAST(ratings AS DOUBLE)")
+
+
+def mean_rating_histogram(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
+    """Equal-width bins of the per-movie mean ratings after the support filter."""
+    return histogram(mean_rating_per_movie(spark, tables), "mean_rating", bins)
+
+
+MEAN_RATING_HISTOGRAM_SQL = histogram_sql(MEAN_RATING_PER_MOVIE_SQL, "mean_rating")
+
+
 # --- bridges to the catalog ------------------------------------------------------------
 
 

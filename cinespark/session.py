@@ -5,7 +5,8 @@ output) put them under the cluster's checkpoint folder, which must be on
 shared storage so that a lost executor or a restarted driver can still read
 them.  The folder is taken from the session (``spark.checkpoint.dir`` or the
 SparkContext's checkpoint directory).  Only when neither is set -- a local
-session, as in tests -- is a private temporary folder created and registered.
+session, as in tests -- is a private temporary folder created and registered;
+on a cluster an unset folder is an error, never a machine-local fallback.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "cinespark needs spark.checkpoint.dir set to shared storage on a cluster"
+            )
         configured = tempfile.mkdtemp(prefix="cinespark-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
