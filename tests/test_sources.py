@@ -75,6 +75,7 @@ def test_documents_absent_fields_read_as_null(spark):
     assert "_oid" not in rows["nm1"].asDict()
 
 
+# A made-up ticketing page for the test, not a fetched one.
 PAGE = """<div class="col-lg-12 movieName">Red &amp; Fox</div>
 <div class="text-c ellipsis">Ann Lee</div>
 <div class="text-c ellipsis">Bo Wu</div>
