@@ -20,7 +20,8 @@ from cinespark.functions.columns import (
     record_list_names,
     strip_and_split,
 )
-from cinespark.operators.relational import lookup, ranked_head, split_valid
+from cinespark.operators.relational import lookup, split_valid
+from cinespark.operators.reports import filtered_top_k, top_categories
 from cinespark.session import fresh_dir
 from cinespark.sources.files import read_csv, read_documents, write_csv, write_documents
 from cinespark.sources.tables import IMDB_MOVIES, MOVIES_METADATA, load
@@ -236,11 +237,9 @@ FROM imdb_movies WHERE imdb_title_id IN (SELECT imdb_title_id FROM k)
 
 def top_usa_titles_by_vote(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """The ``k`` titles whose country is exactly 'USA' with the highest mean vote."""
-    movies = load(spark, tables, "imdb_movies").filter(F.col("country") == "USA")
-    top = ranked_head(movies, k, [F.desc("avg_vote"), F.asc("imdb_title_id")])
-    return top.select(
-        F.col("rank").cast("int").alias("rank"), "imdb_title_id", "title", "year", "avg_vote", "votes"
-    )
+    movies = load(spark, tables, "imdb_movies")
+    top = filtered_top_k(movies, F.col("country") == "USA", "avg_vote", "imdb_title_id", k)
+    return top.select("rank", "imdb_title_id", "title", "year", "avg_vote", "votes")
 
 
 TOP_USA_TITLES_BY_VOTE_SQL = """
@@ -253,14 +252,7 @@ ORDER BY avg_vote DESC, imdb_title_id LIMIT 5
 
 def top_original_languages(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent original languages; a missing language is its own group."""
-    counts = (
-        catalog(spark, tables)
-        .distinct()
-        .groupBy("original_language")
-        .agg(F.count(F.lit(1)).alias("films"))
-    )
-    top = ranked_head(counts, k, [F.desc("films"), F.asc_nulls_last("original_language")])
-    return top.select(F.col("rank").cast("int").alias("rank"), "original_language", "films")
+    return top_categories(catalog(spark, tables).distinct(), "original_language", k, "films")
 
 
 TOP_ORIGINAL_LANGUAGES_SQL = """

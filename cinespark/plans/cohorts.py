@@ -9,10 +9,17 @@ with ``stack`` rather than one query per cohort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinespark.functions.columns import four_digit_year
+from cinespark.operators.reports import (
+    cohort_gap_by_group,
+    cohort_gap_vs_attribute,
+    cohort_pairs,
+    cohort_vs_attribute,
+    top_gap_items,
+)
 from cinespark.plans.catalog import JOIN_VOTE_SUMMARY_SQL, vote_summary
 from cinespark.plans.people import LEAD_CAST_PROFILES_SQL, lead_cast_profiles
 
@@ -33,15 +40,8 @@ def _with_actor_leads(spark: SparkSession, tables: str) -> DataFrame:
 
 def cohort_vs_lead_height(spark: SparkSession, tables: str, above: float = 140.0) -> DataFrame:
     """(cohort vote, lead actor height) pairs for leads taller than ``above`` cm."""
-    rows = _with_actor_leads(spark, tables).filter(F.col("height") > above)
-    stack = "stack({n}, {items}) as (cohort, vote)".format(
-        n=len(COHORTS), items=", ".join(f"'{c}', {c}_avg_vote" for c in COHORTS)
-    )
-    return (
-        rows.select("imdb_title_id", "lead_id", "height", F.expr(stack))
-        .filter(F.col("vote").isNotNull())
-        .select("imdb_title_id", "lead_id", "cohort", "vote", "height")
-    )
+    cohorts = {c: f"{c}_avg_vote" for c in COHORTS}
+    return cohort_vs_attribute(_with_actor_leads(spark, tables), ["imdb_title_id", "lead_id"], cohorts, "height", above)
 
 
 COHORT_VS_LEAD_HEIGHT_SQL = f"""
@@ -61,10 +61,8 @@ SELECT * FROM u WHERE vote IS NOT NULL
 def cohort_gap_vs_lead_height(spark: SparkSession, tables: str, above: float = 140.0) -> DataFrame:
     """Female-minus-male mean vote beside the lead actor's height."""
     f, m = PAIRS["gender"]
-    rows = _with_actor_leads(spark, tables).filter(
-        F.col(f).isNotNull() & F.col(m).isNotNull() & (F.col("height") > above)
-    )
-    return rows.select("imdb_title_id", "lead_id", (F.col(f) - F.col(m)).alias("diff"), "height")
+    rows = _with_actor_leads(spark, tables)
+    return cohort_gap_vs_attribute(rows, ["imdb_title_id", "lead_id"], f, m, "height", above)
 
 
 COHORT_GAP_VS_LEAD_HEIGHT_SQL = f"""
@@ -77,12 +75,7 @@ WHERE v.females_allages_avg_vote IS NOT NULL AND v.males_allages_avg_vote IS NOT
 
 def cohort_vote_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Titles where both votes of a cohort pair exist, one row per title and pair."""
-    items = ", ".join(f"'{name}', {a}, {b}" for name, (a, b) in PAIRS.items())
-    return (
-        vote_summary(spark, tables)
-        .select("imdb_title_id", F.expr(f"stack({len(PAIRS)}, {items}) as (pair, a, b)"))
-        .filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    )
+    return cohort_pairs(vote_summary(spark, tables), ["imdb_title_id"], PAIRS)
 
 
 COHORT_VOTE_PAIRS_SQL = f"""
@@ -95,30 +88,14 @@ WHERE us_voters_rating IS NOT NULL AND non_us_voters_rating IS NOT NULL
 """
 
 
-def _recent_gender_votes(spark: SparkSession, tables: str, after: int) -> DataFrame:
-    f, m = PAIRS["gender"]
-    return (
-        vote_summary(spark, tables)
-        .filter(
-            (four_digit_year("year") > after) & F.col(f).isNotNull() & F.col(m).isNotNull()
-        )
-        .withColumn("female", F.col(f))
-        .withColumn("male", F.col(m))
-        .withColumn("gap", F.col(f) - F.col(m))
-    )
+def _recent(spark: SparkSession, tables: str, after: int) -> DataFrame:
+    return vote_summary(spark, tables).filter(four_digit_year("year") > after)
 
 
 def cohort_gap_by_genre(spark: SparkSession, tables: str, after: int = 2000) -> DataFrame:
     """Mean female vote, male vote and gap per whole genre string, smallest gap first."""
-    groups = _recent_gender_votes(spark, tables, after).groupBy("genre").agg(
-        F.avg("female").alias("female_mean"),
-        F.avg("male").alias("male_mean"),
-        F.avg("gap").alias("gap_mean"),
-        F.count(F.lit(1)).alias("titles"),
-    )
-    # One row per genre string: a small aggregate, ranked in one window.
-    rank = F.row_number().over(Window.orderBy(F.round("gap_mean", 6).asc(), F.asc_nulls_first("genre")))
-    return groups.select("genre", "female_mean", "male_mean", "gap_mean", "titles", rank.cast("int").alias("rank"))
+    f, m = PAIRS["gender"]
+    return cohort_gap_by_group(_recent(spark, tables, after), "genre", f, m)
 
 
 COHORT_GAP_BY_GENRE_SQL = f"""
@@ -134,15 +111,14 @@ SELECT *, CAST(row_number() OVER (ORDER BY round(gap_mean, 6), genre NULLS FIRST
 
 def top_gender_gap_titles(spark: SparkSession, tables: str, k: int = 10, after: int = 2000) -> DataFrame:
     """The ``k`` titles with the lowest and the ``k`` with the highest female-minus-male vote."""
-    rows = _recent_gender_votes(spark, tables, after).select(
-        "imdb_title_id", "title", "genre", "female", "male", "gap"
-    )
-    out = []
-    for direction, gap_order in (("lowest", F.round("gap", 6).asc()), ("highest", F.round("gap", 6).desc())):
-        order = [gap_order, F.asc("imdb_title_id")]
-        top = rows.orderBy(*order).limit(k)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-        out.append(ranked.select(F.lit(direction).alias("direction"), "rank", *rows.columns))
+    f, m = PAIRS["gender"]
+    rows = _recent(spark, tables, after)
+    out = [
+        top_gap_items(rows, "imdb_title_id", f, m, ["title", "genre"], k, ascending).select(
+            F.lit(direction).alias("direction"), "rank", "imdb_title_id", "title", "genre", "female", "male", "gap"
+        )
+        for direction, ascending in (("lowest", True), ("highest", False))
+    ]
     return out[0].unionByName(out[1])
 
 
