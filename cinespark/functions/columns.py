@@ -1,8 +1,10 @@
 """Native ``Column`` expressions shared by the jobs.
 
 All of these compile to Catalyst expressions, so they run inside whole-stage
-code generation and never leave the JVM.  Regular expressions use ``\\A`` and
-``\\z`` anchors because Java's ``$`` also matches before a final line break.
+code generation and never leave the JVM -- except the opt-in
+:func:`record_list_names_with_fallback`, which hands only unreadable values
+to a vectorised Python UDF.  Regular expressions use ``\\A`` and ``\\z``
+anchors because Java's ``$`` also matches before a final line break.
 """
 
 from __future__ import annotations
@@ -140,3 +142,44 @@ def record_list_names(c: ColumnOrName) -> Column:
     looks_like_list = c.rlike("\\A\\s*\\[[\\s\\S]*\\]\\s*\\z")
     parsed = F.from_json(c, GENRE_RECORDS, _JSON_OPTIONS)
     return F.when(looks_like_list, F.transform(parsed, lambda r: r.getField("name")))
+
+
+def _literal_names(texts):
+    """Names of each list-of-records literal; NULL where it is not one."""
+    import ast
+
+    import pandas as pd
+
+    out = []
+    for text in texts:
+        value = None
+        if text is not None:
+            try:
+                parsed = ast.literal_eval(text)
+            except (ValueError, SyntaxError, MemoryError, RecursionError):
+                parsed = None
+            if isinstance(parsed, list) and all(isinstance(r, dict) for r in parsed):
+                value = [None if r.get("name") is None else str(r.get("name")) for r in parsed]
+        out.append(value)
+    return pd.Series(out, dtype=object)
+
+
+def record_list_names_with_fallback(c: ColumnOrName) -> Column:
+    """:func:`record_list_names`, plus a Python-literal reading for the rare
+    values the JSON reader rejects (``None``, ``True``, trailing commas,
+    ``\\x`` escapes).
+
+    Only those rows are handed to Python: every other row passes NULL to the
+    vectorised UDF, so the Arrow transfer stays small.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    from pyspark.sql.functions import pandas_udf
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    c = _col(c)
+    fast = record_list_names(c)
+    needs_python = fast.isNull() & c.rlike("\\A\\s*\\[[\\s\\S]*\\]\\s*\\z")
+    slow = pandas_udf(_literal_names, "array<string>")(F.when(needs_python, c))
+    return F.when(needs_python, slow).otherwise(fast)

@@ -18,6 +18,7 @@ from cinespark.functions.columns import (
     four_digit_year,
     is_blank,
     record_list_names,
+    record_list_names_with_fallback,
     strip_and_split,
 )
 from cinespark.operators.relational import lookup, split_valid
@@ -281,9 +282,14 @@ FROM imdb_movies
 """
 
 
-def genre_names(spark: SparkSession, tables: str) -> DataFrame:
-    """Each catalog row's genre records decoded to the list of names."""
-    return catalog(spark, tables).select("id", record_list_names("genres").alias("genre_names"))
+def genre_names(spark: SparkSession, tables: str, python_fallback: bool = False) -> DataFrame:
+    """Each catalog row's genre records decoded to the list of names.
+
+    With ``python_fallback`` the few values only a Python-literal reader
+    accepts are decoded too (see :func:`record_list_names_with_fallback`).
+    """
+    decode = record_list_names_with_fallback if python_fallback else record_list_names
+    return catalog(spark, tables).select("id", decode("genres").alias("genre_names"))
 
 
 def genre_frequency(spark: SparkSession, tables: str) -> DataFrame:

@@ -118,3 +118,27 @@ def test_terms_case_does_not_matter(spark):
     a, b = col_values(df, terms("v"))
     assert a == b == ["red", "fox"]
     assert F is not None
+
+
+def test_record_list_names_python_fallback(spark):
+    df = one_col(
+        spark,
+        [
+            "[{'id': 1, 'name': None}]",
+            "[{'id': 2, 'name': 'A',},]",
+            "[{'id': 3, 'name': 'x\\x41', 'on': True}]",
+            "[{'id': 4, 'name': 'B'}]",
+            "[1, 2]",
+            "not a list",
+            None,
+        ],
+    )
+    assert col_values(df, C.record_list_names_with_fallback("v")) == [
+        [None],
+        ["A"],
+        ["xA"],
+        ["B"],
+        None,
+        None,
+        None,
+    ]
