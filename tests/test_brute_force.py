@@ -149,3 +149,15 @@ def test_seat_edge_triplets_cover_free_edges(spark):
     edges = seating.free_seat_edges(spark, tables)
     assert trip.count() == edges.count()
     assert pd is not None
+
+
+def test_title_lookups_agree_with_all_pairs(spark):
+    tables = tables_dir("sf0.01")
+    everyone = overview.similar_by_metadata(spark, tables).toPandas()
+    asked = overview.similar_to_titles_by_metadata(spark, tables).toPandas()
+    assert len(asked) > 0
+    mine = everyone[everyone.query_id.isin(set(asked.query_id))]
+    key = ["query_id", "rank", "item_id", "item_title"]
+    assert sorted(map(tuple, asked[key].itertuples(index=False))) == sorted(map(tuple, mine[key].itertuples(index=False)))
+    squashed = {t.replace(" ", "").lower() for t in asked.query_title}
+    assert len(squashed) == 1
