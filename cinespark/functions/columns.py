@@ -105,6 +105,7 @@ def pack_seats(c: ColumnOrName) -> Column:
 
 
 def is_seat_label(c: ColumnOrName) -> Column:
+    """True for a label of the 20 x 20 hall (A..T, 1..20, no leading zero)."""
     return _col(c).rlike(SEAT_LABEL_PATTERN)
 
 
@@ -114,6 +115,7 @@ def seat_row(label: ColumnOrName) -> Column:
 
 
 def seat_number(label: ColumnOrName) -> Column:
+    """Seat number of a label: the digits after the row letter."""
     return F.substring(_col(label), 2, 3).cast("int")
 
 

@@ -29,6 +29,7 @@ from cinespark.sources.tables import IMDB_MOVIES, MOVIES_METADATA, load
 
 
 def catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw catalog table (``movies_metadata``) with its declared schema."""
     return load(spark, tables, "movies_metadata")
 
 
@@ -78,6 +79,7 @@ VOTE_SUMMARY_COLUMNS = [
 
 
 def vote_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Second-source titles inner-joined with their vote summaries (the columns reports use)."""
     movies = load(spark, tables, "imdb_movies").select(
         "imdb_title_id", "title", "year", "genre", "country", "avg_vote", "votes"
     )
@@ -182,10 +184,12 @@ def fill_missing(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def blank_text_to_null(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalog with empty or white-space-only text turned into NULL in every text column."""
     return blank_to_null(catalog(spark, tables))
 
 
 def fill_missing_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalog with NULL text replaced by '' in every text column; numbers keep their NULLs."""
     return fill_missing(catalog(spark, tables))
 
 

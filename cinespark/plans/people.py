@@ -80,6 +80,7 @@ def person_rows(names: DataFrame) -> DataFrame:
 
 
 def person_id_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """People whose id starts with 'nm' (case-sensitive), columns unchanged."""
     return person_rows(load(spark, tables, "imdb_names"))
 
 
@@ -103,6 +104,7 @@ def clean_people_rows(names: DataFrame, born_after: int = 1900) -> DataFrame:
 
 
 def clean_people(spark: SparkSession, tables: str) -> DataFrame:
+    """Person-prefixed people born after 1900 with year and country of birth derived."""
     return clean_people_rows(load(spark, tables, "imdb_names"))
 
 
@@ -132,6 +134,7 @@ def first_billing_rows(principals: DataFrame, roles: list[str] = LEAD_ROLES) ->
 
 
 def first_billing(spark: SparkSession, tables: str) -> DataFrame:
+    """The lowest billing position per title for actors and for actresses."""
     return first_billing_rows(load(spark, tables, "title_principals"))
 
 
@@ -166,6 +169,7 @@ def lead_profiles(principals: DataFrame, people: DataFrame, roles: list[str] = L
 
 
 def lead_cast_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Top-billed actors and actresses per title with their cleaned details, ties kept."""
     principals = load(spark, tables, "title_principals")
     people = clean_people_rows(load(spark, tables, "imdb_names"))
     return lead_profiles(principals, people)
@@ -193,6 +197,7 @@ def leads_ranked_by_height(leads: DataFrame) -> DataFrame:
 
 
 def leads_by_height(spark: SparkSession, tables: str) -> DataFrame:
+    """Lead actors and, separately, lead actresses numbered by height, unknown heights last."""
     return leads_ranked_by_height(lead_cast_profiles(spark, tables))
 
 

@@ -29,6 +29,7 @@ VALID_RATING_PREDICATE = f"rating IN ({_VALID_SQL_LIST})"
 
 
 def ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw ratings table with its declared schema."""
     return load(spark, tables, "ratings")
 
 
@@ -115,6 +116,7 @@ WHERE userId IN (SELECT userId FROM ratings GROUP BY userId HAVING count(*) >= 3
 
 
 def ratings_per_user(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per user after the minimum-support filter."""
     return ratings_min_support(spark, tables).groupBy("userId").agg(F.count(F.lit(1)).alias("ratings"))
 
 
@@ -122,6 +124,7 @@ RATINGS_PER_USER_SQL = f"SELECT userId, count(*) AS ratings FROM ({RATINGS_MIN_S
 
 
 def ratings_per_movie(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per movie after the minimum-support filter."""
     return ratings_min_support(spark, tables).groupBy("movieId").agg(F.count(F.lit(1)).alias("ratings"))
 
 
@@ -313,6 +316,7 @@ def favourites_of(valid: DataFrame) -> DataFrame:
 
 
 def user_favourites(spark: SparkSession, tables: str) -> DataFrame:
+    """Every movie a user rated at that user's highest valid rating, ties kept."""
     return favourites_of(valid_ratings(spark, tables))
 
 

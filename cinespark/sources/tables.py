@@ -140,6 +140,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` in folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

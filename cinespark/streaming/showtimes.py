@@ -111,6 +111,7 @@ def feed_source(tables: str) -> str:
 
 
 def read_result(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
+    """The stored stream result with the given columns."""
     return spark.read.parquet(out_dir).select(*columns)
 
 
