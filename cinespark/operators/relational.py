@@ -20,7 +20,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinespark.functions.columns import ColumnOrName, _col
+from cinespark.functions.columns import ColumnOrName
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str], prefix: str = "") -> DataFrame:
@@ -226,14 +226,3 @@ def histogram(
         (F.lit(lo) + b * F.lit(width)).alias("bin_hi"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("count"),
     )
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` where NULL equals NULL, keeping one copy of each key."""
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    out = left.join(right, cond, how)
-    return out.select(
-        *[F.coalesce(left[k], right[k]).alias(k) if how != "inner" else left[k] for k in keys],
-        *[left[c] for c in left.columns if c not in keys],
-        *[right[c] for c in right.columns if c not in keys],
-    )

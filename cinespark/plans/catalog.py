@@ -33,12 +33,6 @@ def catalog(spark: SparkSession, tables: str) -> DataFrame:
     return load(spark, tables, "movies_metadata")
 
 
-def catalog_by_id(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct catalog rows whose id is all digits, with ``id`` as bigint."""
-    meta = catalog(spark, tables).distinct()
-    return meta.withColumn("id", digits_id("id")).filter(F.col("id").isNotNull())
-
-
 # --- joins -----------------------------------------------------------------
 
 
