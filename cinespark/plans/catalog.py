@@ -319,14 +319,18 @@ FROM g WHERE genre IS NOT NULL GROUP BY genre
 # --- years, corpus, soups ---------------------------------------------------------
 
 
-def titles_per_year(spark: SparkSession, tables: str) -> DataFrame:
-    """Catalog rows per release year taken from the second source."""
+def titles_per_year_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """``(year)`` of every distinct catalog row whose second-source year is four digits."""
     meta = catalog(spark, tables).distinct().select("imdb_id")
     years = load(spark, tables, "imdb_movies").select(
         F.col("imdb_title_id").alias("imdb_id"), four_digit_year("year").alias("year")
     )
-    joined = meta.join(years, "imdb_id", "left").filter(F.col("year").isNotNull())
-    return joined.groupBy("year").agg(F.count(F.lit(1)).alias("titles"))
+    return meta.join(years, "imdb_id", "left").filter(F.col("year").isNotNull()).select("year")
+
+
+def titles_per_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalog rows per release year taken from the second source."""
+    return titles_per_year_rows(spark, tables).groupBy("year").agg(F.count(F.lit(1)).alias("titles"))
 
 
 TITLES_PER_YEAR_SQL = """

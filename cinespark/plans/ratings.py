@@ -203,6 +203,33 @@ def mean_rating_histogram(spark: SparkSession, tables: str, bins: int = 10) -> D
 MEAN_RATING_HISTOGRAM_SQL = histogram_sql(MEAN_RATING_PER_MOVIE_SQL, "mean_rating")
 
 
+def movie_mean_rating_all(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean valid rating and number of valid ratings per movie, with no support filter."""
+    return valid_ratings(spark, tables).groupBy("movieId").agg(
+        F.avg("rating").alias("mean_rating"), F.count(F.lit(1)).alias("rated")
+    )
+
+
+MOVIE_MEAN_RATING_ALL_SQL = f"""
+SELECT movieId, avg(rating) AS mean_rating, count(*) AS rated FROM ratings
+WHERE {VALID_RATING_PREDICATE} GROUP BY movieId
+"""
+
+
+def titles_per_year_histogram(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
+    """Equal-width bins of the release years of catalog rows (from the second source)."""
+    from cinespark.plans.catalog import titles_per_year_rows
+
+    return histogram(titles_per_year_rows(spark, tables), "year", bins)
+
+
+TITLES_PER_YEAR_HISTOGRAM_SQL = histogram_sql(
+    """SELECT CAST(i.year AS INTEGER) AS year FROM (SELECT DISTINCT * FROM movies_metadata) m
+       LEFT JOIN imdb_movies i ON m.imdb_id = i.imdb_title_id WHERE regexp_full_match(i.year, '[0-9]{4}')""",
+    "CAST(year AS DOUBLE)",
+)
+
+
 # --- bridges to the catalog ------------------------------------------------------------
 
 
