@@ -48,34 +48,50 @@ def catalog_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_ratings(raw: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Quarantine invalid ratings with a reason, collapse exact repeats, write both tables."""
+    """Validate ratings, collapse exact repeats and write clean and quarantine rows.
+
+    One pass over the input: rows are tagged ``valid`` or with the reason
+    they fail ('missing_rating', 'rating_out_of_range'), de-duplicated once,
+    and written as one table partitioned by that status.  Returns the paths
+    of the table (clean rows are its ``status = 'valid'`` partition) and of
+    the whole tagged table.
+    """
     reason = F.when(F.col("rating").isNull() | F.isnan("rating"), F.lit("missing_rating")).when(
         ~valid_rating("rating"), F.lit("rating_out_of_range")
     )
-    valid, bad = split_valid(raw, reason)
-    clean_path, bad_path = f"{out_dir}/ratings", f"{out_dir}/quarantine"
-    valid.distinct().write.parquet(clean_path)
-    bad.write.parquet(bad_path)
-    return clean_path, bad_path
+    tagged = raw.withColumn("status", F.coalesce(reason, F.lit("valid"))).distinct()
+    tagged.write.partitionBy("status").parquet(out_dir)
+    return out_dir, out_dir
+
+
+def _clean(spark: SparkSession, tagged_path: str) -> DataFrame:
+    # A filter on the partition column reads only the valid folder.
+    rows = spark.read.parquet(tagged_path).filter(F.col("status") == "valid")
+    return rows.select("userId", "movieId", "rating", "rated_at")
+
+
+def _quarantined(spark: SparkSession, tagged_path: str) -> DataFrame:
+    rows = spark.read.parquet(tagged_path).filter(F.col("status") != "valid")
+    return rows.select("userId", "movieId", "rating", "rated_at", F.col("status").alias("reason"))
 
 
 def ratings_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The clean ratings table: valid ratings, exact repeats collapsed."""
     clean_path, _ = ingest_ratings(ratings(spark, tables), fresh_dir(spark, "ratings_ingest"))
-    return spark.read.parquet(clean_path)
+    return _clean(spark, clean_path)
 
 
 RATINGS_INGEST_SQL = f"SELECT DISTINCT * FROM ratings WHERE {VALID_RATING_PREDICATE}"
 
 
 def ratings_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Invalid rating rows with the reason they were held back, as written by the ingest."""
-    _, bad_path = ingest_ratings(ratings(spark, tables), fresh_dir(spark, "ratings_ingest"))
-    return spark.read.parquet(bad_path)
+    """Distinct invalid rating rows with the reason they were held back, as the ingest writes them."""
+    _, tagged_path = ingest_ratings(ratings(spark, tables), fresh_dir(spark, "ratings_ingest"))
+    return _quarantined(spark, tagged_path)
 
 
 RATINGS_QUARANTINE_SQL = """
-SELECT userId, movieId, rating, rated_at,
+SELECT DISTINCT userId, movieId, rating, rated_at,
        CASE WHEN rating IS NULL OR isnan(rating) THEN 'missing_rating' ELSE 'rating_out_of_range' END AS reason
 FROM ratings
 WHERE rating IS NULL OR isnan(rating) OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
