@@ -98,23 +98,41 @@ FROM imdb_movies m JOIN imdb_ratings r ON r.imdb_title_id = m.imdb_title_id
 # --- ingest and round trips --------------------------------------------------
 
 
-def ingest_catalog(raw: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Validate ids, collapse exact repeats, write clean and quarantine tables.
+def ingest_catalog(raw: DataFrame, out_dir: str) -> str:
+    """Validate ids, collapse exact repeats and write clean and quarantine rows.
 
-    Returns the paths of the clean catalog and the quarantine table.
+    One pass over the input: each row keeps either its numeric id (valid) or
+    its original text id (quarantined, reason 'bad_id'), rows are
+    de-duplicated once, and one table partitioned by status is written.
+    Returns its path.
     """
-    valid, bad = split_valid(raw, F.when(digits_id("id").isNull(), F.lit("bad_id")))
-    clean = valid.withColumn("id", digits_id("id")).distinct()
-    clean_path, bad_path = f"{out_dir}/catalog", f"{out_dir}/quarantine"
-    clean.write.parquet(clean_path)
-    bad.write.parquet(bad_path)
-    return clean_path, bad_path
+    number = digits_id("id")
+    tagged = (
+        raw.withColumn("status", F.when(number.isNull(), F.lit("bad_id")).otherwise(F.lit("valid")))
+        .withColumn("id_text", F.when(number.isNull(), F.col("id")))
+        .withColumn("id", number)
+        .distinct()
+    )
+    tagged.write.partitionBy("status").parquet(out_dir)
+    return out_dir
+
+
+def clean_catalog(spark: SparkSession, tagged_path: str) -> DataFrame:
+    """The valid rows of an ingested catalog, ``id`` as bigint."""
+    rows = spark.read.parquet(tagged_path).filter(F.col("status") == "valid")
+    return rows.select(*MOVIES_METADATA.fieldNames())
+
+
+def quarantined_catalog(spark: SparkSession, tagged_path: str) -> DataFrame:
+    """The held-back rows of an ingested catalog with their original id and reason."""
+    rows = spark.read.parquet(tagged_path).filter(F.col("status") != "valid")
+    cols = [F.col("id_text").alias("id") if c == "id" else F.col(c) for c in MOVIES_METADATA.fieldNames()]
+    return rows.select(*cols, F.col("status").alias("reason"))
 
 
 def catalog_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The clean catalog: valid numeric ids as bigint, exact repeats collapsed."""
-    clean_path, _ = ingest_catalog(catalog(spark, tables), fresh_dir(spark, "catalog_ingest"))
-    return spark.read.parquet(clean_path)
+    return clean_catalog(spark, ingest_catalog(catalog(spark, tables), fresh_dir(spark, "catalog_ingest")))
 
 
 CATALOG_INGEST_SQL = """
@@ -126,13 +144,12 @@ WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
 
 
 def catalog_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Catalog rows held back by the ingest because their id is not a number."""
-    _, bad_path = ingest_catalog(catalog(spark, tables), fresh_dir(spark, "catalog_ingest"))
-    return spark.read.parquet(bad_path)
+    """Distinct catalog rows held back by the ingest because their id is not a number."""
+    return quarantined_catalog(spark, ingest_catalog(catalog(spark, tables), fresh_dir(spark, "catalog_ingest")))
 
 
 CATALOG_QUARANTINE_SQL = """
-SELECT *, 'bad_id' AS reason FROM movies_metadata
+SELECT DISTINCT *, 'bad_id' AS reason FROM movies_metadata
 WHERE NOT regexp_full_match(id, '[0-9]+') OR TRY_CAST(id AS BIGINT) IS NULL OR id IS NULL
 """
 
