@@ -1,0 +1 @@
+"""Structured Streaming jobs over the show feed."""
