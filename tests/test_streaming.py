@@ -56,3 +56,10 @@ def test_title_filter_ranks_per_day(spark):
     assert_same_rows(got, expected)
     assert got.filter(F.col("movie") != title).count() == 0
     assert got.groupBy("batch_date").count().agg(F.max("count")).first()[0] <= 10
+
+
+def test_registered_stream_job_on_odd_tables(spark):
+    tables = tables_dir("odd")
+    got = st.stream_batch_top_durations(spark, tables)
+    expected = st.top_durations_batch(load(spark, tables, "show_feed")).select(*st.TOP_DURATION_COLUMNS)
+    assert_same_rows(got, expected.toPandas())
