@@ -135,3 +135,25 @@ def test_ingest_quarantines_off_scale_ratings(spark, bad):
     assert [r.movieId for r in ratings.ratings_ingest(spark, tables).collect()] == [3]
     reasons = sorted((r.movieId, r.reason) for r in ratings.ratings_quarantine(spark, tables).collect())
     assert reasons == [(1, "rating_out_of_range"), (2, "missing_rating")]
+
+
+def test_page_report_and_extracts(spark):
+    when = datetime(2019, 12, 1)
+    # Made-up pages for the test: a listing, a seat plan, an ad and a cut-off page.
+    pages = [
+        {"page_id": 1, "url": "u1", "fetched_at": when,
+         "html": '<div class="col-lg-12 movieName">A</div><div class="text-c ellipsis">D</div>'},
+        {"page_id": 2, "url": "u2", "fetched_at": when,
+         "html": '<div class="show_info desktop_view"><div class="house">H1</div></div>'
+                 '<div class="seatplan"><div class="block normal available" data-seatdisplay="A1"></div></div>'},
+        {"page_id": 3, "url": "u3", "fetched_at": when, "html": '<div class="ad">buy</div>'},
+        {"page_id": 4, "url": "u4", "fetched_at": when, "html": '<div class="show_in'},
+    ]
+    tables = write_tables(spark, cinema_pages=pages)
+    from cinespark.plans import cinema
+
+    assert sorted(r.page_id for r in cinema.unrecognised_pages(spark, tables).collect()) == [3, 4]
+    listing = cinema.extract_listings(spark, tables).collect()
+    assert [(r.page_id, r.movie, r.director, r.cast) for r in listing] == [(1, "A", "D", None)]
+    shows = cinema.cinema_pages_extract(spark, tables).collect()
+    assert [(r.page_id, r.house, r.movie, r.free_seats) for r in shows] == [(2, "H1", None, ["A1"])]
