@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cinespark.llm.decontamination import WORD_BYTES
 from cinespark.llm.repeats import gram_hashes, mix_bits, word_hashes
 from cinespark.llm.texts import arrow_schema, bodies, map_rows
+from cinespark.session import fresh_dir
 
 LOWER = bytes(WORD_BYTES[b] if 0x41 <= b <= 0x5A else b for b in range(256))
 
@@ -62,7 +63,7 @@ def frequent_shingles(texts: DataFrame, size: int, share: float = 0.001, most: i
     return top["shingle"].to_numpy(np.int64), top["docs"].to_numpy(np.int64)
 
 
-def prefix(hashes: np.ndarray, docs: np.ndarray, percent: int, check_cost: int = 20, longest: int = 8) -> tuple[np.ndarray, int]:
+def prefix(hashes: np.ndarray, docs: np.ndarray, percent: int, check_cost: int = 20, shortest: int = 3, longest: int = 8) -> tuple[np.ndarray, int]:
     """The prefix of a set and how much of it a similar set must share.
 
     ``docs`` has the known numbers of documents of frequent shingles and 0 for
@@ -72,7 +73,8 @@ def prefix(hashes: np.ndarray, docs: np.ndarray, percent: int, check_cost: int =
     order = np.lexsort((hashes, docs))
     base = len(hashes) - -(-percent * len(hashes) // 100)
     met = np.cumsum(docs[order])
-    options = range(1, min(longest, len(hashes) - base) + 1)
+    most = min(longest, len(hashes) - base)
+    options = range(min(shortest, most), most + 1)
     need = min(options, key=lambda m: (met[base + m - 1] * (1 + check_cost / m), m))
     return hashes[order[: base + need]], need
 
@@ -152,6 +154,13 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` as a new Parquet table in the shared folder; smaller than a checkpoint."""
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -166,10 +175,11 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
         found = [shingles(body.as_py(), size) for body in batch["body"]]
         return {"doc_id": batch["doc_id"], "n_shingles": list(map(len, found)), "set_id": list(map(set_id, found))}
 
-    sets = map_rows(texts, describe, "doc_id long, n_shingles long, set_id long").checkpoint()
+    sets = map_rows(texts, describe, "doc_id long, n_shingles long, set_id long")
+    sets = written(sets, "shingle_sets")
     texts = texts.where("doc_id IS NOT NULL")
     owners = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("owner"))
-    shared = candidates(texts, size, percent).checkpoint()
+    shared = written(candidates(texts, size, percent), "prefixes")
 
     def by_owner(pairs: DataFrame) -> DataFrame:
         """``pairs`` of sets as pairs of the smallest ids that have them."""
@@ -178,7 +188,8 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
             pairs = pairs.join(own, side)
         return pairs.select(F.col("a_owner").alias("a"), F.col("b_owner").alias("b"))
 
-    nearest = shared.where("set_id <> first_set").groupBy("set_id", "first_set").count()
+    nearest = shared.where("set_id <> first_set").groupBy("set_id", "first_set").agg(F.count("*").alias("count"), F.first("need").alias("need"))
+    nearest = nearest.where("count >= need")
     nearest = nearest.groupBy(F.col("set_id").alias("b")).agg(F.max_by("first_set", F.struct("count", "first_set")).alias("a"))
     links = linked(texts, by_owner(nearest), size, percent).checkpoint()
     joined = components(links).withColumnRenamed("node", "owner").join(owners, "owner").select("set_id", "component")

@@ -1,9 +1,10 @@
 """Removes passages that an earlier document already has.
 
 Passages confirmed to recur in several documents are compiled into
-Aho-Corasick automata, one set per shard of routed text, and every document's
-segments are streamed through their shard's automaton to find each occurrence.
-The automata work on numbered words, not characters.
+Aho-Corasick automata, one for each route of the text, and every document's
+segments are streamed through their route's automaton to find each occurrence.
+The automata work on numbered words; a node's branches are searched in turn,
+so many small automata are much faster than one with many first words.
 """
 
 from __future__ import annotations
@@ -12,42 +13,46 @@ import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cinespark.llm.repeats import Kind, cut_ranges, merged, repeated_ranges, word_hashes
+from cinespark.llm.repeats import Kind, Places, cut_ranges, merged, repeated_ranges, word_hashes
 from cinespark.llm.texts import words
 
 
-def recurring_phrases(held: dict[bytes, tuple[list[int], list[int]]], width: int):
+def recurring_phrases(routes: list[Places], width: int):
     """Ranges of words covered by ``width`` words that also start in a document with a smaller id."""
+    ids, starts, ends = [], [], []
+    for held in routes:
+        for doc, start, end in _phrases_of_route(held, width):
+            ids.append(doc)
+            starts.append(start)
+            ends.append(end)
+    yield merged(*(np.array(x, np.int64) for x in (ids, starts, ends)))
+
+
+def _phrases_of_route(held: Places, width: int):
     number: dict[bytes, int] = {}
-    texts = [tuple(number.setdefault(word, len(number)) for word in segment.split(b" ")) for segment in held]
+    texts = [tuple([number.setdefault(word, len(number)) for word in segment.split(b" ")]) for segment in held]
+    # Phrases found in several documents, with the smallest id that has them.
     first: dict[tuple[int, ...], int] = {}
     recurs = set()
     for text, (docs, _) in zip(texts, held.values(), strict=True):
         low, several = min(docs), min(docs) != max(docs)
-        for k in range(len(text) - width + 1):
-            phrase = text[k : k + width]
+        # A segment that no other resembles recurs as a whole.
+        for phrase in [text] if len(texts) == 1 else [text[k : k + width] for k in range(len(text) - width + 1)]:
             known = first.setdefault(phrase, low)
             if several or known != low:
                 recurs.add(phrase)
                 first[phrase] = min(known, low)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    for phrase in recurs:
-        automaton.add_word(phrase, first[phrase])
     if not recurs:
         return
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    for phrase in recurs:
+        automaton.add_word(phrase, (first[phrase], len(phrase)))
     automaton.make_automaton()
-    ids, starts, ends = [], [], []
     for text, (docs, places) in zip(texts, held.values(), strict=True):
-        hits = [(end - width + 1, low) for end, low in automaton.iter(text)]
-        if hits:
-            at, low = np.array(hits, np.int64).T
-            later = np.array(docs, np.int64)[:, None] > low
-            which, hit = np.nonzero(later)
-            ids.append(np.array(docs, np.int64)[which])
-            starts.append(np.array(places, np.int64)[which] + at[hit])
-    if ids:
-        ids, starts = np.concatenate(ids), np.concatenate(starts)
-        yield merged(ids, starts, starts + width)
+        for last, (low, length) in automaton.iter(text):
+            for doc, place in zip(docs, places, strict=True):
+                if doc > low:
+                    yield doc, place + last - length + 1, place + last + 1
 
 
 def remove_repeated_phrases(docs: DataFrame, width: int = 13) -> DataFrame:

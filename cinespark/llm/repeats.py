@@ -118,21 +118,24 @@ class Kind(NamedTuple):
     gram: int
 
 
+# The segments of a route, with the ids and positions of the places where each occurs.
+Places = dict[bytes, tuple[list[int], list[int]]]
+
+
 def repeated_ranges(
     docs: DataFrame,
     kind: Kind,
-    compare: Callable[[dict[bytes, tuple[list[int], list[int]]]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]],
+    compare: Callable[[list[Places]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]],
     across_documents: bool,
     group_bytes: int = 4 << 20,
 ) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (in units) of the ranges that ``compare`` returns.
 
-    ``compare`` gets segments with the ids and positions of the places where
-    they occur: all segments of a route at once, and several routes up to about
-    ``group_bytes``.  With ``across_documents`` a route counts as repeated only
+    ``compare`` gets the segments of one or more whole routes, up to about
+    ``group_bytes`` if one route does not have more.  With ``across_documents`` a route counts as repeated only
     if two documents have it.  Documents without an id are not compared.
     """
-    texts = bodies(docs).where("doc_id IS NOT NULL")
+    texts = identified(docs)
     schema = arrow_schema(ddl := "route long, doc_id long")
 
     def list_routes(batches):
@@ -167,20 +170,22 @@ def repeated_ranges(
     ranges = arrow_schema(ranges_ddl := "doc_id long, start long, end long")
 
     def compare_routes(batches):
-        held: dict[bytes, tuple[list[int], list[int]]] = {}
+        held: list[Places] = []
         size, last = 0, None
         for batch in batches:
             for route, segment, ids, starts in zip(*(batch.column(f.name).to_pylist() for f in places), strict=True):
-                if size > group_bytes and route != last:
-                    yield from answer(held)
-                    held, size = {}, 0
-                if segment in held:
-                    held[segment][0].extend(ids)
-                    held[segment][1].extend(starts)
+                if route != last:
+                    if size > group_bytes:
+                        yield from answer(held)
+                        held, size = [], 0
+                    held.append({})
+                    last = route
+                if segment in held[-1]:
+                    held[-1][segment][0].extend(ids)
+                    held[-1][segment][1].extend(starts)
                 else:
-                    held[segment] = (ids, starts)
+                    held[-1][segment] = (ids, starts)
                     size += len(segment)
-                last = route
         yield from answer(held)
 
     def answer(held):
@@ -206,6 +211,14 @@ def merged(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nd
     return ids[first], starts[first], (reach - offset)[last]
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """Ids and texts of the documents that have an id.
+
+    Joins on this very frame share one exchange of the texts.
+    """
+    return bodies(docs).where("doc_id IS NOT NULL")
+
+
 def cut_ranges(
     docs: DataFrame, ranges: DataFrame, cut: Callable[[bytes, np.ndarray, np.ndarray], tuple[int, int, int, bytes]]
 ) -> DataFrame:
@@ -231,4 +244,5 @@ def cut_ranges(
                 [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema
             )
 
-    return bodies(docs).join(per_doc, "doc_id", "left").mapInArrow(run, ddl)
+    others = bodies(docs).where("doc_id IS NULL").withColumn("ranges", F.lit(None).cast(per_doc.schema["ranges"].dataType))
+    return identified(docs).join(per_doc, "doc_id", "left").mapInArrow(run, ddl).unionAll(others.mapInArrow(run, ddl))

@@ -8,10 +8,12 @@ that are alone.  The groups left after the last pass are the repeated windows.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cinespark.llm.repeats import BYTE_VALUES, Kind, cut_ranges, gram_hashes, merged, repeated_ranges
+from cinespark.llm.repeats import BYTE_VALUES, Kind, Places, cut_ranges, gram_hashes, merged, repeated_ranges
 
 
 def equal_suffixes(text: np.ndarray, at: np.ndarray, depth: int, passes: int = 4) -> tuple[np.ndarray, np.ndarray]:
@@ -32,17 +34,19 @@ def equal_suffixes(text: np.ndarray, at: np.ndarray, depth: int, passes: int = 4
     return at, group
 
 
-def earlier_copies(held: dict[bytes, tuple[list[int], list[int]]], width: int):
+def earlier_copies(routes: list[Places], width: int):
     """Ranges covered by ``width`` bytes that start earlier: in a smaller id, or further front in the same document."""
+    held = {segment: places for route in routes if len(route) > 1 for segment, places in route.items()}
     ids, starts, ends, firsts = [], [], [], []
-    for segment, (docs, places) in held.items():
+    for segment, (docs, places) in chain.from_iterable(route.items() for route in routes):
         found = sorted(zip(docs, places, strict=True))
-        firsts.append(found[0])
+        if segment in held:
+            firsts.append(found[0])
         for doc, place in found[1:]:
             ids.append(doc)
             starts.append(place)
             ends.append(place + len(segment))
-    if len(held) > 1:
+    if held:
         sizes = np.array(list(map(len, held)))
         begins = np.cumsum(sizes) - sizes
         windows = sizes - width + 1

@@ -102,6 +102,24 @@ class Numbering(dict):
         return number
 
 
+class Lists:
+    """Many short lists of ids in one array."""
+
+    def __init__(self):
+        self.ids, self.begins, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Append lists that stand one after the other in ``ids``."""
+        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+
+    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists with the numbers ``at`` in a row, and their lengths."""
+        lengths = self.lengths[at]
+        ends = np.cumsum(lengths)
+        return self.ids[np.repeat(self.begins[at] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)], lengths
+
+
 class WordwiseEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece of a word once.
 
@@ -112,7 +130,7 @@ class WordwiseEncoder:
     anew, which bounds its memory.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 900_000):
+    def __init__(self, tokenizer_json: str, remember: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.remember = Tokenizer.from_str(tokenizer_json), remember
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -120,10 +138,8 @@ class WordwiseEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words = Numbering()
-        self.pieces: dict[str, list[int]] = {}
-        self.ids, self.begins, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self.whole = np.zeros(0, bool)
+        self.words, self.word_ids, self.whole = Numbering(), Lists(), np.zeros(0, bool)
+        self.pieces, self.piece_ids = Numbering(), Lists()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -131,21 +147,22 @@ class WordwiseEncoder:
     def _learn(self, words: list[str]) -> None:
         # A key that ends with a space is a text's first word, which has no space before it.
         cut = [PIECE.findall(word[:-1] if word[-1:] == " " else " " + word) for word in words]
-        new = list({piece for pieces in cut for piece in pieces} - self.pieces.keys())
-        blank = [piece for piece in new if piece.isspace()]
-        self.pieces.update(zip(blank, self._encode(blank), strict=True))
+        at = np.fromiter(map(self.pieces.__getitem__, chain.from_iterable(cut)), np.int64)
+        new, self.pieces.new = self.pieces.new, []
         # Line ends keep pieces apart, so many can be encoded in one call.
-        solid = [piece for piece in new if not piece.isspace()]
-        for k in range(0, len(solid), 256):
-            some = solid[k : k + 256]
-            ids = np.array(self._encode(["\n".join(some)])[0], np.uint32)
-            parts = np.split(ids, np.flatnonzero(ids == self.line_end))
-            self.pieces.update(zip(some, [parts[0].tolist(), *(part[1:].tolist() for part in parts[1:])], strict=True))
-        found = [[i for piece in pieces for i in self.pieces[piece]] for pieces in cut]
-        lengths = np.fromiter(map(len, found), np.int32, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        for k in range(0, len(new), 256):
+            some = new[k : k + 256]
+            if any(map(str.isspace, some)):
+                found = self._encode(some)
+                self.piece_ids.add(np.array([i for ids in found for i in ids], np.uint32), np.array(list(map(len, found))))
+            else:
+                ids = np.array(self._encode(["\n".join(some) + "\n"])[0], np.uint32)
+                ends = np.flatnonzero(ids == self.line_end)
+                self.piece_ids.add(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        ids, lengths = self.piece_ids.take(at)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(sizes)])]
+        self.word_ids.add(ids, np.diff(ends))
         odd = [not w or w.rstrip(" ")[-1:].isspace() or any(s in w for s in self.special) for w in words]
         self.whole = np.concatenate([self.whole, odd])
 
@@ -163,10 +180,8 @@ class WordwiseEncoder:
             self._learn(self.words.new)
             self.words.new = []
         at = np.concatenate(at)
-        lengths = self.lengths[at]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.begins[at] - ends + lengths, lengths) + np.arange(ends[-1])]
-        last = np.cumsum(sizes)
+        ids, lengths = self.word_ids.take(at)
+        ends, last = np.cumsum(lengths), np.cumsum(sizes)
         counts = np.diff(ends[last - 1], prepend=0)
         odd = np.flatnonzero(np.add.reduceat(self.whole[at], last - sizes))
         if len(odd):
@@ -237,7 +252,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     shards = shards.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    found = blocks.mapInArrow(run, ddl).join(shards, "shard")
+    # One row per part file, so this side is small at any size of the data.
+    found = blocks.mapInArrow(run, ddl).join(F.broadcast(shards), "shard")
     return found.select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
