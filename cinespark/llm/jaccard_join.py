@@ -21,13 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinespark.llm.decontamination import WORD_BYTES
-from cinespark.llm.repeats import gram_hashes, mix_bits, word_hashes
+from cinespark.llm.repeats import LOWER, gram_hashes, mix_bits, word_hashes
 from cinespark.llm.texts import arrow_schema, bodies, map_rows
 from cinespark.session import fresh_dir
 
-LOWER = bytes(WORD_BYTES[b] if 0x41 <= b <= 0x5A else b for b in range(256))
-
 
 def shingles(body: bytes, size: int) -> np.ndarray:
     """Sorted hashes of the distinct ``size``-word shingles; of all words as one if there are fewer."""

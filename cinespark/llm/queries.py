@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinespark.llm import (
+    backoff_lm,
     decontamination,
     jaccard_join,
     phrase_dedup,
@@ -102,3 +103,8 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 
     counts = [count(rank).alias(f"n_{kind}") for rank, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(pii.listed("exact"), 256).alias("base_sha256"), pii.listed("found").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document's text is under a back-off model of the collection."""
+    return backoff_lm.score_texts(table(spark, tables, "documents"))

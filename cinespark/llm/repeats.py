@@ -27,6 +27,8 @@ from cinespark.llm.texts import arrow_schema, bodies
 MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 INVERSE = pow(int(MULTIPLIER), -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, np.uint64)
+# Lower-cases A-Z.
+LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
