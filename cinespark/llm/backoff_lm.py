@@ -83,7 +83,7 @@ class Pairs:
         self.known = count > 0
 
 
-def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, chunk_docs: int = 8000, path: str | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, chunk_docs: int = 2500, path: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Documents whose id's CRC-32 modulo ``folds`` is ``held_out`` are scored but

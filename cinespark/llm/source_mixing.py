@@ -41,7 +41,8 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float =
     rest = by_limit.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     wanted = F.sum("source_size").over(everything) * F.lit(total) - F.coalesce(F.sum(limit).over(before), F.lit(0.0))
     rows = rows.withColumn("level", wanted / F.sum("weight").over(rest))
-    level = F.min(F.when(F.col("full_at") >= F.col("level"), F.struct("full_at", "level"))).over(everything)["level"]
+    # The first source that is not full has the highest level of those.
+    level = F.max(F.when(F.col("full_at") >= F.col("level"), F.col("level"))).over(everything)
     return (
         rows.withColumn("level", level)
         .withColumn("target", F.least(limit, F.coalesce(F.col("weight") * F.col("level"), limit)).cast("double"))
