@@ -2,23 +2,20 @@
 
 A logical batch is the calendar date of ``arrived_at``.  Late rows (snapshots
 that arrive out of order) can reach a day after other micro-batches already
-delivered rows of that day, so each micro-batch *merges* into the stored
-result: for the days it touches it reads their stored top rows, adds its own
-rows, drops exact repeats, re-ranks, and overwrites just those day partitions
-(dynamic partition overwrite).  Top-k is mergeable, so the stored table always
-equals the top-k computed over everything seen so far, and the final result
-equals the batch computation over the whole table.
-
-Exactly-once: the query checkpoints its source offsets; a micro-batch that is
-retried after a failure re-merges rows that are already stored, which changes
-nothing, because the merge removes exact repeats and rewrites whole days.
+delivered rows of that day.  So each micro-batch appends its own longest shows
+per day, and reading the result ranks the stored rows of all batches.  The
+longest shows of a day are among the longest of its batches, so the result
+always equals the one computed over everything seen so far.
+
+The query checkpoints its source offsets; a micro-batch that is retried after
+a failure appends rows that are already stored, and repeats count once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
 from cinespark.functions.columns import leading_int
 from cinespark.operators.relational import top_k_per_key
@@ -50,27 +47,18 @@ def top_durations_batch(feed: DataFrame, k: int = 10, title: str | None = None)
     return _ranked(_prepare(rows).distinct(), k)
 
 
-def _merge_into(out_dir: str, k: int):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = _prepare(batch).distinct()
-        days = rows.select("batch_date").distinct()
-        try:
-            stored = spark.read.parquet(out_dir).join(days, "batch_date", "left_semi")
-            combined = rows.unionByName(stored.select(*rows.columns))
-        except AnalysisException:
-            combined = rows
-        # The stored days are read and rewritten in one job; cut the lineage
-        # to the stored files first (a reliable checkpoint, not local state).
-        merged = _ranked(combined.distinct(), k).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date")
-            .parquet(out_dir)
-        )
-
-    return merge
+def _append_to(out_dir: str, k: int):
+    """Stores each micro-batch's own top ``k`` per day.
+
+    Stored rows are never rewritten, so a crash cannot lose them, and a batch
+    that is retried only adds rows that are already there.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = _ranked(_prepare(batch).distinct(), k).drop("rank")
+        rows.write.mode("append").partitionBy("batch_date").parquet(out_dir)
+
+    return append
 
 
 def run_top_durations_stream(
@@ -81,11 +69,13 @@ def run_top_durations_stream(
     k: int = 10,
     title: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Drain the feed folder ``source`` into ``out_dir`` (bounded, restartable).
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Stream the feed folder ``source`` into ``out_dir``; a restart continues from the checkpoint.
 
-    The stream stops once every file present at start has been processed
-    (``availableNow``); running it again continues from the checkpoint.
+    With an ``interval`` such as ``"5 seconds"`` the returned query keeps
+    running in batches at that pace until it is stopped.  Without one, this
+    waits until every file present at the start has been processed.
     """
     checkpoint_root(spark)
     reader = spark.readStream.schema(SHOW_FEED)
@@ -95,12 +85,14 @@ def run_top_durations_stream(
     if title is not None:
         stream = stream.filter(F.col("movie") == title)
     query = (
-        stream.writeStream.foreachBatch(_merge_into(out_dir, k))
+        stream.writeStream.foreachBatch(_append_to(out_dir, k))
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+    if not interval:
+        query.awaitTermination()
+    return query
 
 
 def feed_source(tables: str) -> str:
@@ -110,9 +102,10 @@ def feed_source(tables: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_result(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    """The stored stream result with the given columns."""
-    return spark.read.parquet(out_dir).select(*columns)
+def read_result(spark: SparkSession, out_dir: str, columns: list[str], k: int = 10) -> DataFrame:
+    """The top ``k`` per day over all stored batches, with the given columns."""
+    stored = _prepare(spark.createDataFrame([], SHOW_FEED)).schema
+    return _ranked(spark.read.schema(stored).parquet(out_dir).distinct(), k).select(*columns)
 
 
 TOP_DURATION_COLUMNS = ["batch_date", "rank", "show_id", "movie", "duration_min", "arrived_at"]
@@ -152,8 +145,4 @@ def recommended_showtimes_stream(spark: SparkSession, tables: str, title: str |
     run_top_durations_stream(
         spark, feed_source(tables), f"{run}/out", f"{run}/checkpoint", title=title
     )
-    try:
-        return read_result(spark, f"{run}/out", SHOW_ROW_COLUMNS)
-    except AnalysisException:
-        empty = top_durations_batch(spark.read.schema(SHOW_FEED).parquet(table_path(tables, "show_feed")).limit(0))
-        return empty.select(*SHOW_ROW_COLUMNS)
+    return read_result(spark, f"{run}/out", SHOW_ROW_COLUMNS)

@@ -124,3 +124,13 @@ def test_parse_pages_runs_on_executors(spark):
     rows = {r.page_id: r for r in parse_pages(pages).collect()}
     assert rows[1].free_seats == ["F1", "F2", "AA9"]
     assert rows[2].has_show is False and rows[2].free_seats == []
+
+
+def test_jobs_see_a_rewritten_table(spark, tmp_path):
+    from cinespark.plans import cinema
+
+    page = '<div class="col-lg-12 movieName">{}</div><p class="text-c ellipsis">D</p><p class="text-c ellipsis">C</p>'
+    for title in ("First film", "Second film"):
+        row = f"SELECT 1L AS page_id, 'u' AS url, TIMESTAMP_NTZ '2019-12-01 00:00:00' AS fetched_at, '{page.format(title)}' AS html"
+        spark.sql(row).write.mode("overwrite").parquet(f"{tmp_path}/cinema_pages.parquet")
+        assert [r.movie for r in cinema.extract_listings(spark, str(tmp_path)).collect()] == [title]

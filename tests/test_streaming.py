@@ -39,9 +39,9 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
 def test_retried_batch_replaces_rather_than_repeats(spark):
     feed = load(spark, tables_dir("sf0.01"), "show_feed")
     out = os.path.join(tempfile.mkdtemp(prefix="cinespark-retry-"), "out")
-    merge = st._merge_into(out, 10)
-    merge(feed, 0)
-    merge(feed, 0)
+    append = st._append_to(out, 10)
+    append(feed, 0)
+    append(feed, 0)
     expected = st.top_durations_batch(feed).select(*st.TOP_DURATION_COLUMNS).toPandas()
     assert_same_rows(st.read_result(spark, out, st.TOP_DURATION_COLUMNS), expected)
 
@@ -63,3 +63,14 @@ def test_registered_stream_job_on_odd_tables(spark):
     got = st.stream_batch_top_durations(spark, tables)
     expected = st.top_durations_batch(load(spark, tables, "show_feed")).select(*st.TOP_DURATION_COLUMNS)
     assert_same_rows(got, expected.toPandas())
+
+
+def test_running_stream_stops_on_request(spark):
+    feed, root, src = split_feed(spark, parts=2)
+    out = os.path.join(root, "out_running")
+    query = st.run_top_durations_stream(spark, src, out, os.path.join(root, "ckpt_running"), interval="1 second")
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    expected = st.top_durations_batch(feed).select(*st.TOP_DURATION_COLUMNS).toPandas()
+    assert_same_rows(st.read_result(spark, out, st.TOP_DURATION_COLUMNS), expected)
