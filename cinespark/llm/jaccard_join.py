@@ -7,10 +7,12 @@ holds frequent shingles gets a longer one and in return must share more of it,
 as far as that lowers its estimated cost.
 
 Groups of near copies would give a quadratic number of pairs.  So each set is
-first compared with the one that it shares most with among the first of its
-groups, which joins most of a group.  Then only sets that are still in
-different components are paired, all that share enough, so no link between
-components is lost.
+first compared with a central one, where its shared shingles come earliest:
+that set has few shingles of its own, so it joins most of a group.  Then only
+sets that are still in different components are paired, all that share enough,
+so no link between components is lost.  A shared shingle's place in both sets
+bounds what they can have in common, which rules out most pairs that miss the
+threshold.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinespark.llm.repeats import LOWER, gram_hashes, mix_bits, word_hashes
@@ -77,10 +79,13 @@ def prefix(hashes: np.ndarray, docs: np.ndarray, percent: int, check_cost: int =
 
 
 def candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """``shingle``, ``set_id``, ``n`` and ``need`` for the prefixes' shingles that several sets have."""
+    """The prefixes' shingles that several sets have, with ``set_id``, ``n``, ``need`` and the shingle's ``place``.
+
+    ``first_set`` is the set in which the shingle comes earliest.
+    """
     spark = texts.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts, size))
-    schema = arrow_schema(ddl := "shingle long, set_id long, n int, need int")
+    schema = arrow_schema(ddl := "shingle long, set_id long, n int, need int, place int")
 
     def run(batches):
         known, known_docs = frequent.value
@@ -96,11 +101,22 @@ def candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 lengths = [len(part[0]) for part in parts]
                 columns = [np.concatenate([part[0] for part in parts]).view(np.int64)]
                 columns += [np.repeat([part[k] for part in parts], lengths) for k in (1, 2, 3)]
+                columns.append(np.concatenate(list(map(np.arange, lengths))))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     same = Window.partitionBy("shingle")
-    rows = texts.mapInArrow(run, ddl).withColumn("first_set", F.min("set_id").over(same))
-    return rows.withColumn("last_set", F.max("set_id").over(same)).where("first_set <> last_set").drop("last_set")
+    rows = texts.mapInArrow(run, ddl).withColumn("first_set", F.min(F.struct("place", "set_id")).over(same)["set_id"])
+    several = F.min("set_id").over(same) != F.max("set_id").over(same)
+    return rows.withColumn("several", several).where("several").drop("several")
+
+
+def reachable(percent: int, n: Column, other_n: Column, need: Column, place: Column) -> Column:
+    """Whether a shingle at ``place`` can be among the first ``need`` that two similar sets share.
+
+    Sets of ``n`` and ``other_n`` shingles must share ``percent * (n + other_n)
+    / (100 + percent)``, and so many less ``need`` still have to follow.
+    """
+    return percent * (n + other_n) <= (100 + percent) * (n + need - place - 1)
 
 
 def linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int, lane_size: int = 1000) -> DataFrame:
@@ -192,13 +208,19 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     joined = components(links).withColumnRenamed("node", "owner").join(owners, "owner").select("set_id", "component")
     same = Window.partitionBy("shingle")
     rest = shared.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    columns = ["set_id", "n", "need", "place", "component"]
+    smallest = F.greatest(F.min("n").over(same), F.ceil(F.col("n") * percent / 100))
+    rest = rest.withColumn("smallest", smallest).where(reachable(percent, F.col("n"), F.col("smallest"), F.col("need"), F.col("place")))
     several = F.min("component").over(same) != F.max("component").over(same)
-    rest = rest.withColumn("several", several).where("several").select("shingle", "set_id", "n", "need", "component")
-    other = rest.select("shingle", *(F.col(k).alias(f"{k}_b") for k in ("set_id", "n", "need", "component")))
+    rest = rest.withColumn("several", several).where("several").select("shingle", *columns)
+    other = rest.select("shingle", *(F.col(k).alias(f"{k}_b") for k in columns))
     near_sizes = (F.col("set_id") < F.col("set_id_b")) & (F.col("component") != F.col("component_b"))
     near_sizes &= (100 * F.col("n") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n"))
+    need = F.least("need", "need_b")
+    near_sizes &= reachable(percent, F.col("n"), F.col("n_b"), need, F.col("place"))
+    near_sizes &= reachable(percent, F.col("n_b"), F.col("n"), need, F.col("place_b"))
     pairs = rest.join(other, (rest["shingle"] == other["shingle"]) & near_sizes).groupBy("set_id", "set_id_b")
-    pairs = pairs.agg(F.count("*").alias("shared"), F.min(F.least("need", "need_b")).alias("need")).where("shared >= need")
+    pairs = pairs.agg(F.count("*").alias("shared"), F.min(need).alias("need")).where("shared >= need")
     more = linked(texts, by_owner(pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))), size, percent)
     final = components(links.unionAll(more)).select(F.col("node").alias("owner"), "component")
     return (
