@@ -110,13 +110,14 @@ def candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.withColumn("several", several).where("several").drop("several")
 
 
-def reachable(percent: int, n: Column, other_n: Column, need: Column, place: Column) -> Column:
+def reachable(percent: int, n: Column, other_n: Column, need: Column, place: Column, alone: Column) -> Column:
     """Whether a shingle at ``place`` can be among the first ``need`` that two similar sets share.
 
     Sets of ``n`` and ``other_n`` shingles must share ``percent * (n + other_n)
-    / (100 + percent)``, and so many less ``need`` still have to follow.
+    / (100 + percent)``.  That many less ``need`` have to follow the shingle,
+    and the ``alone`` shingles before it, which no candidate has, are lost.
     """
-    return percent * (n + other_n) <= (100 + percent) * (n + need - place - 1)
+    return percent * (n + other_n) <= (100 + percent) * F.least(n + need - place - 1, n - alone)
 
 
 def linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int, lane_size: int = 1000) -> DataFrame:
@@ -208,17 +209,20 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     joined = components(links).withColumnRenamed("node", "owner").join(owners, "owner").select("set_id", "component")
     same = Window.partitionBy("shingle")
     rest = shared.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    columns = ["set_id", "n", "need", "place", "component"]
-    smallest = F.greatest(F.min("n").over(same), F.ceil(F.col("n") * percent / 100))
-    rest = rest.withColumn("smallest", smallest).where(reachable(percent, F.col("n"), F.col("smallest"), F.col("need"), F.col("place")))
+    columns = ["set_id", "n", "need", "place", "alone", "component"]
     several = F.min("component").over(same) != F.max("component").over(same)
+    rest = rest.withColumn("several", several).where("several")
+    rest = rest.withColumn("alone", F.col("place") + 1 - F.row_number().over(Window.partitionBy("set_id").orderBy("place")))
+    smallest = F.greatest(F.min("n").over(same), F.ceil(F.col("n") * percent / 100))
+    own = [F.col(k) for k in ("need", "place", "alone")]
+    rest = rest.withColumn("smallest", smallest).where(reachable(percent, F.col("n"), F.col("smallest"), *own))
     rest = rest.withColumn("several", several).where("several").select("shingle", *columns)
     other = rest.select("shingle", *(F.col(k).alias(f"{k}_b") for k in columns))
     near_sizes = (F.col("set_id") < F.col("set_id_b")) & (F.col("component") != F.col("component_b"))
     near_sizes &= (100 * F.col("n") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n"))
     need = F.least("need", "need_b")
-    near_sizes &= reachable(percent, F.col("n"), F.col("n_b"), need, F.col("place"))
-    near_sizes &= reachable(percent, F.col("n_b"), F.col("n"), need, F.col("place_b"))
+    near_sizes &= reachable(percent, F.col("n"), F.col("n_b"), need, F.col("place"), F.col("alone"))
+    near_sizes &= reachable(percent, F.col("n_b"), F.col("n"), need, F.col("place_b"), F.col("alone_b"))
     pairs = rest.join(other, (rest["shingle"] == other["shingle"]) & near_sizes).groupBy("set_id", "set_id_b")
     pairs = pairs.agg(F.count("*").alias("shared"), F.min(need).alias("need")).where("shared >= need")
     more = linked(texts, by_owner(pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))), size, percent)
