@@ -89,6 +89,17 @@ class LongestMatch:
         return pieces
 
 
+class KnownCounts(dict):
+    """The piece counts of words, each matched when it is first looked up."""
+
+    def __init__(self, match: LongestMatch):
+        self.match = match
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = pieces = self.match.count(word)
+        return pieces
+
+
 def count_tokens(docs: DataFrame, matcher: LongestMatch) -> DataFrame:
     """``doc_id``, ``n_words`` and ``n_tokens`` of every row; 0 for a NULL or empty text.
 
@@ -97,11 +108,9 @@ def count_tokens(docs: DataFrame, matcher: LongestMatch) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(matcher)
 
     def work(batch):
-        match, known, n_words, n_tokens = shared.value.count, {}, [], []
+        known, n_words, n_tokens = KnownCounts(shared.value), [], []
         for body in batch["body"]:
             tokens = words(body.as_py())
-            for word in set(tokens) - known.keys():
-                known[word] = match(word)
             n_words.append(len(tokens))
             n_tokens.append(sum(map(known.__getitem__, tokens)))
         return {"doc_id": batch["doc_id"], "n_words": n_words, "n_tokens": n_tokens}
