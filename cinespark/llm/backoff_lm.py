@@ -18,6 +18,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,19 @@ ASKED = "chunk long, part int, first binary, second binary, second_count binary,
 MODEL = "kind string, part int, chunk long, first binary, second binary, log_p binary, backoff binary"
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers in the smallest type that holds them, compressed byte place by byte place."""
+    small = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    places = small.view(np.uint8).reshape(len(small), small.itemsize)
+    return bytes([small.itemsize]) + zstandard.compress(places.T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers of ``packed``."""
+    places = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.ascontiguousarray(places.T).view(f"u{data[0]}").ravel()
+
+
 def tokens(body: bytes) -> np.ndarray:
     """Hashes of the lower-cased words of a text, then the end symbol."""
     return np.append(word_hashes(body.translate(LOWER)), END)
@@ -89,7 +103,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, chunk_docs:
     Documents whose id's CRC-32 modulo ``folds`` is ``held_out`` are scored but
     not learnt from.  ``score`` is the log10 probability of the text; a NULL
     or empty text is its end symbol alone.  The model's parts are stored under
-    ``path``, by default a new shared folder, partitioned by kind.  Words are
+    ``path``, by default a new shared folder, partitioned by kind; numbers in
+    them are ``packed``, probabilities as the bits of 32-bit floats.  Words are
     told apart by 64-bit hashes; discounts are estimated within each part.
     """
     spark = docs.sparkSession
@@ -144,9 +159,8 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, chunk_docs:
         part_of_token = np.repeat(part, times)
         for one in np.unique(part).tolist():
             mine = part == one
-            columns = first[at][mine], (word[at][mine] >> np.uint64(32)).astype(np.uint32), count[at][mine].astype(np.uint32)
-            more = seen[mine], times[mine].astype(np.uint32), doc[part_of_token == one].astype(np.uint32)
-            out.append((texts["chunk"][0].as_py(), int(one), *(column.tobytes() for column in (*columns, *more))))
+            columns = first[at][mine], word[at][mine] >> np.uint64(32), count[at][mine], seen[mine], times[mine], doc[part_of_token == one]
+            out.append((texts["chunk"][0].as_py(), int(one), *map(packed, columns)))
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), asked, strict=True)], schema=asked)
 
     model = arrow_schema(MODEL)
@@ -157,17 +171,17 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, chunk_docs:
         if rows[0]["part"] < 0:
             out = [("documents", -1, row["chunk"], row["first"], b"", b"", b"") for row in rows]
         else:
-            kinds = {"first": np.uint64, "second": np.uint32, "second_count": np.uint32, "seen": np.uint32}
-            pairs = Pairs(*(np.concatenate([np.frombuffer(row[k], kind) for row in rows]).astype(np.int64 if k in ("second_count", "seen") else kind) for k, kind in kinds.items()), total)
+            kinds = {"first": np.uint64, "second": np.uint32, "second_count": np.int64, "seen": np.int64}
+            pairs = Pairs(*(np.concatenate([unpacked(row[k]) for row in rows]).astype(kind) for k, kind in kinds.items()), total)
             begin = 0
             for row in rows:
-                times, docs = np.frombuffer(row["times"], np.uint32), np.frombuffer(row["docs"], np.uint32)
+                times, docs = unpacked(row["times"]), unpacked(row["docs"])
                 sums = np.bincount(docs, np.repeat(pairs.log_p[pairs.of[begin : begin + len(times)]], times))
                 begin += len(times)
                 out.append(("sums", row["part"], row["chunk"], sums.tobytes(), b"", b"", b""))
             keep = pairs.known
-            columns = pairs.first[keep], pairs.second[keep], pairs.log_p[keep].astype(np.float32), pairs.backoff[keep].astype(np.float32)
-            out.append(("pairs", rows[0]["part"], None, *(column.tobytes() for column in columns)))
+            numbers = (of[keep].astype(np.float32).view(np.uint32) for of in (pairs.log_p, pairs.backoff))
+            out.append(("pairs", rows[0]["part"], None, *map(packed, (pairs.first[keep], pairs.second[keep], *numbers))))
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), model, strict=True)], schema=model)
 
     sent = dealt.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(ask, ASKED)
