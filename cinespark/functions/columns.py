@@ -1,9 +1,7 @@
-"""Native ``Column`` expressions shared by the jobs.
+"""Column expressions: ids, years, text, seats and genre lists.
 
-All of these compile to Catalyst expressions, so they run inside whole-stage
-code generation and never leave the JVM -- except the opt-in
-:func:`record_list_names_with_fallback`, which hands only unreadable values
-to a vectorised Python UDF.  Regular expressions use ``\\A`` and ``\\z``
+All are native expressions, except that :func:`record_list_names` hands lists
+in unusual forms to Python.  Regular expressions use ``\\A`` and ``\\z``
 anchors because Java's ``$`` also matches before a final line break.
 """
 
@@ -124,26 +122,11 @@ def seat_label(row: ColumnOrName, number: ColumnOrName) -> Column:
     return F.concat(F.char(_col(row) + F.lit(64)), _col(number).cast("string"))
 
 
-GENRE_RECORDS = "array<struct<name:string>>"
-_JSON_OPTIONS = {
-    "allowSingleQuotes": "true",
-    "allowBackslashEscapingAnyCharacter": "true",
-    "allowUnquotedControlChars": "true",
-    "mode": "PERMISSIVE",
-}
-
-
-def record_list_names(c: ColumnOrName) -> Column:
-    """Names of a list of ``{'id': .., 'name': ..}`` records written as a literal.
-
-    '[]' gives an empty array; NULL or text that is not a list of records gives
-    NULL; a record without a name contributes NULL.  The text is parsed by the
-    JVM JSON reader, which accepts the single-quoted literal form.
-    """
-    c = _col(c)
-    looks_like_list = c.rlike("\\A\\s*\\[[\\s\\S]*\\]\\s*\\z")
-    parsed = F.from_json(c, GENRE_RECORDS, _JSON_OPTIONS)
-    return F.when(looks_like_list, F.transform(parsed, lambda r: r.getField("name")))
+# Lists of records as most are written: no quotes, escapes or line breaks in names.
+NAME = r"[^'\\\x00\n\r]*"
+RECORD = r"\{'id': (?:0|[1-9][0-9]*), 'name': '%s'\}"
+PLAIN_RECORD = RECORD % f"({NAME})"
+PLAIN_LIST = r"\A\[(?:%s(?:, %s)*+)?\]\z" % (RECORD % NAME, RECORD % NAME)
 
 
 def _literal_names(texts):
@@ -166,13 +149,13 @@ def _literal_names(texts):
     return pd.Series(out, dtype=object)
 
 
-def record_list_names_with_fallback(c: ColumnOrName) -> Column:
-    """:func:`record_list_names`, plus a Python-literal reading for the rare
-    values the JSON reader rejects (``None``, ``True``, trailing commas,
-    ``\\x`` escapes).
+def record_list_names(c: ColumnOrName) -> Column:
+    """Names of a list of ``{'id': .., 'name': ..}`` records written as a Python literal.
 
-    Only those rows are handed to Python: every other row passes NULL to the
-    vectorised UDF, so the Arrow transfer stays small.
+    '[]' gives an empty array; NULL or text that is not a list of records gives
+    NULL; a record without a name contributes NULL.  Lists in the plain form
+    are read by native expressions.  Only others (escapes, double quotes,
+    ``None``) are handed to Python, every other row passing NULL to it.
     """
     import sys
 
@@ -181,7 +164,6 @@ def record_list_names_with_fallback(c: ColumnOrName) -> Column:
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     c = _col(c)
-    fast = record_list_names(c)
-    needs_python = fast.isNull() & c.rlike("\\A\\s*\\[[\\s\\S]*\\]\\s*\\z")
-    slow = pandas_udf(_literal_names, "array<string>")(F.when(needs_python, c))
-    return F.when(needs_python, slow).otherwise(fast)
+    plain = c.rlike(PLAIN_LIST)
+    read = pandas_udf(_literal_names, "array<string>")(F.when(~plain, c))
+    return F.when(plain, F.regexp_extract_all(c, F.lit(PLAIN_RECORD), F.lit(1))).otherwise(read)

@@ -18,7 +18,6 @@ from cinespark.functions.columns import (
     four_digit_year,
     is_blank,
     record_list_names,
-    record_list_names_with_fallback,
     strip_and_split,
 )
 from cinespark.operators.relational import lookup, split_valid
@@ -98,54 +97,39 @@ FROM imdb_movies m JOIN imdb_ratings r ON r.imdb_title_id = m.imdb_title_id
 # --- ingest and round trips --------------------------------------------------
 
 
-def ingest_catalog(raw: DataFrame, out_dir: str) -> str:
-    """Validate ids, collapse exact repeats and write clean and quarantine rows.
+def ingest_catalog(raw: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Validate ids, collapse exact repeats and write the clean and the quarantine table.
 
-    One pass over the input: each row keeps either its numeric id (valid) or
-    its original text id (quarantined, reason 'bad_id'), rows are
-    de-duplicated once, and one table partitioned by status is written.
-    Returns its path.
+    Rows count as repeats by their original text id, so ``7`` and ``007`` both
+    stay.  The clean table has the id as bigint; the quarantine table has the
+    original columns and a ``reason``.  Returns the paths of both.
     """
     number = digits_id("id")
-    tagged = (
-        raw.withColumn("status", F.when(number.isNull(), F.lit("bad_id")).otherwise(F.lit("valid")))
-        .withColumn("id_text", F.when(number.isNull(), F.col("id")))
-        .withColumn("id", number)
-        .distinct()
-    )
-    tagged.write.partitionBy("status").parquet(out_dir)
-    return out_dir
-
-
-def clean_catalog(spark: SparkSession, tagged_path: str) -> DataFrame:
-    """The valid rows of an ingested catalog, ``id`` as bigint."""
-    rows = spark.read.parquet(tagged_path).filter(F.col("status") == "valid")
-    return rows.select(*MOVIES_METADATA.fieldNames())
-
-
-def quarantined_catalog(spark: SparkSession, tagged_path: str) -> DataFrame:
-    """The held-back rows of an ingested catalog with their original id and reason."""
-    rows = spark.read.parquet(tagged_path).filter(F.col("status") != "valid")
-    cols = [F.col("id_text").alias("id") if c == "id" else F.col(c) for c in MOVIES_METADATA.fieldNames()]
-    return rows.select(*cols, F.col("status").alias("reason"))
+    valid, bad = split_valid(raw, F.when(number.isNull(), F.lit("bad_id")))
+    paths = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    valid.distinct().withColumn("id", number).write.parquet(paths[0])
+    bad.distinct().write.parquet(paths[1])
+    return paths
 
 
 def catalog_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The clean catalog: valid numeric ids as bigint, exact repeats collapsed."""
-    return clean_catalog(spark, ingest_catalog(catalog(spark, tables), fresh_dir(spark, "catalog_ingest")))
+    clean, _ = ingest_catalog(catalog(spark, tables), fresh_dir(spark, "catalog_ingest"))
+    return spark.read.parquet(clean)
 
 
 CATALOG_INGEST_SQL = """
-SELECT DISTINCT TRY_CAST(id AS BIGINT) AS id, imdb_id, title, original_title, overview,
+SELECT TRY_CAST(id AS BIGINT) AS id, imdb_id, title, original_title, overview,
        original_language, genres, release_date, runtime, vote_average, vote_count, popularity
-FROM movies_metadata
+FROM (SELECT DISTINCT * FROM movies_metadata)
 WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
 """
 
 
 def catalog_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct catalog rows held back by the ingest because their id is not a number."""
-    return quarantined_catalog(spark, ingest_catalog(catalog(spark, tables), fresh_dir(spark, "catalog_ingest")))
+    _, quarantine = ingest_catalog(catalog(spark, tables), fresh_dir(spark, "catalog_ingest"))
+    return spark.read.parquet(quarantine)
 
 
 CATALOG_QUARANTINE_SQL = """
@@ -297,14 +281,9 @@ FROM imdb_movies
 """
 
 
-def genre_names(spark: SparkSession, tables: str, python_fallback: bool = False) -> DataFrame:
-    """Each catalog row's genre records decoded to the list of names.
-
-    With ``python_fallback`` the few values only a Python-literal reader
-    accepts are decoded too (see :func:`record_list_names_with_fallback`).
-    """
-    decode = record_list_names_with_fallback if python_fallback else record_list_names
-    return catalog(spark, tables).select("id", decode("genres").alias("genre_names"))
+def genre_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Each catalog row's genre records decoded to the list of names."""
+    return catalog(spark, tables).select("id", record_list_names("genres").alias("genre_names"))
 
 
 def genre_frequency(spark: SparkSession, tables: str) -> DataFrame:
@@ -412,18 +391,22 @@ def build_movie_catalog(spark: SparkSession, tables: str, out_dir: str) -> str:
 
     Catalog films inner-joined with credits and keywords, left-joined (on
     ``imdb_id``) to the second source's title record, vote summary and lead
-    actor and actress details.  Tied leads multiply rows.
+    actor and actress details.  Repeated input rows count once; tied leads
+    multiply rows.
     """
     from cinespark.plans.people import attach_lead_details, lead_cast_profiles
 
-    items = catalog(spark, tables).withColumn("id", digits_id("id")).filter(F.col("id").isNotNull())
-    items = items.join(load(spark, tables, "credits"), "id").join(load(spark, tables, "movie_keywords"), "id")
+    items = catalog(spark, tables).withColumn("id", digits_id("id")).filter(F.col("id").isNotNull()).distinct()
+    for name in ("credits", "movie_keywords"):
+        items = items.join(load(spark, tables, name).distinct(), "id")
     second = load(spark, tables, "imdb_movies").select(
         "imdb_title_id",
         *[
             F.col(c).alias(f"imdb_{c}")
             for c in ("title", "year", "genre", "director", "writer", "country", "avg_vote", "votes", "metascore")
         ],
+        "reviews_from_users",
+        "reviews_from_critics",
     )
     votes = load(spark, tables, "imdb_ratings")
     enriched = attach_lead_details(second.join(votes, "imdb_title_id"), lead_cast_profiles(spark, tables))

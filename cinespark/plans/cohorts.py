@@ -20,8 +20,9 @@ from cinespark.operators.reports import (
     cohort_vs_attribute,
     top_gap_items,
 )
-from cinespark.plans.catalog import JOIN_VOTE_SUMMARY_SQL, vote_summary
+from cinespark.plans.catalog import JOIN_VOTE_SUMMARY_SQL, build_movie_catalog, vote_summary
 from cinespark.plans.people import LEAD_CAST_PROFILES_SQL, lead_cast_profiles
+from cinespark.session import fresh_dir
 
 COHORTS = ["females_allages", "males_allages", "females_18age", "females_30age", "females_45age"]
 
@@ -134,3 +135,53 @@ WITH v AS ({JOIN_VOTE_SUMMARY_SQL}),
                    CAST(row_number() OVER (ORDER BY round(gap, 6) DESC, imdb_title_id) AS INTEGER) AS rank, * FROM r)
 SELECT * FROM lo WHERE rank <= 10 UNION ALL SELECT * FROM hi WHERE rank <= 10
 """
+
+
+REPORT_DIMENSIONS = {
+    "year": "imdb_year",
+    "genre": "imdb_genre",
+    "language": "original_language",
+    "lead_country": "imdb_main_actor_country_of_birth",
+}
+
+
+def audience_report(wide: DataFrame, after_year: int = 2000) -> DataFrame:
+    """Women's and men's mean votes by each dimension of the wide movie catalog.
+
+    A (film, title) pair released after ``after_year`` with both votes counts
+    once for every distinct value it has in a dimension.
+    """
+    women, men = F.col("females_allages_avg_vote"), F.col("males_allages_avg_vote")
+    voted = wide.where((four_digit_year("imdb_year") > after_year) & women.isNotNull() & men.isNotNull())
+    values = [F.struct(F.lit(name).alias("dimension"), F.col(c).alias("value")) for name, c in REPORT_DIMENSIONS.items()]
+    rows = voted.select("id", "imdb_id", women.alias("women"), men.alias("men"), F.inline(F.array(*values))).distinct()
+    return rows.groupBy("dimension", "value").agg(
+        F.count("*").alias("films"),
+        F.avg("women").alias("female_mean"),
+        F.avg("men").alias("male_mean"),
+        F.avg(F.col("women") - F.col("men")).alias("gap_mean"),
+    )
+
+
+def catalog_audience_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the wide movie catalog once and reports from it how women and men vote."""
+    return audience_report(spark.read.parquet(build_movie_catalog(spark, tables, fresh_dir(spark, "movie_catalog"))))
+
+
+CATALOG_AUDIENCE_REPORT_SQL = f"""
+WITH films AS (SELECT DISTINCT TRY_CAST(id AS BIGINT) AS id, imdb_id, original_language FROM movies_metadata
+               WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IN (SELECT id FROM credits)
+                 AND TRY_CAST(id AS BIGINT) IN (SELECT id FROM movie_keywords)),
+     pairs AS (SELECT f.id, v.imdb_title_id, f.original_language, v.year, v.genre,
+                      v.females_allages_avg_vote AS w, v.males_allages_avg_vote AS m, l.country_of_birth
+               FROM films f JOIN ({JOIN_VOTE_SUMMARY_SQL}) v ON v.imdb_title_id = f.imdb_id
+               LEFT JOIN ({LEAD_CAST_PROFILES_SQL}) l ON l.imdb_title_id = v.imdb_title_id AND l.role = 'actor'
+               WHERE regexp_full_match(v.year, '[0-9]{{4}}') AND TRY_CAST(v.year AS INTEGER) > 2000
+                 AND v.females_allages_avg_vote IS NOT NULL AND v.males_allages_avg_vote IS NOT NULL),
+     counted AS (SELECT DISTINCT id, imdb_title_id, 'year' AS dimension, year AS value, w, m FROM pairs
+                 UNION ALL SELECT DISTINCT id, imdb_title_id, 'genre', genre, w, m FROM pairs
+                 UNION ALL SELECT DISTINCT id, imdb_title_id, 'language', original_language, w, m FROM pairs
+                 UNION ALL SELECT DISTINCT id, imdb_title_id, 'lead_country', country_of_birth, w, m FROM pairs)
+SELECT dimension, value, count(*) AS films, avg(w) AS female_mean, avg(m) AS male_mean, avg(w - m) AS gap_mean
+FROM counted GROUP BY dimension, value
+"""

@@ -48,37 +48,25 @@ def catalog_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_ratings(raw: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Validate ratings, collapse exact repeats and write clean and quarantine rows.
+    """Validate ratings, collapse exact repeats and write the clean and the quarantine table.
 
-    One pass over the input: rows are tagged ``valid`` or with the reason
-    they fail ('missing_rating', 'rating_out_of_range'), de-duplicated once,
-    and written as one table partitioned by that status.  Returns the paths
-    of the table (clean rows are its ``status = 'valid'`` partition) and of
-    the whole tagged table.
+    Quarantined rows carry a ``reason``, 'missing_rating' or
+    'rating_out_of_range'.  Returns the paths of both tables.
     """
     reason = F.when(F.col("rating").isNull() | F.isnan("rating"), F.lit("missing_rating")).when(
         ~valid_rating("rating"), F.lit("rating_out_of_range")
     )
-    tagged = raw.withColumn("status", F.coalesce(reason, F.lit("valid"))).distinct()
-    tagged.write.partitionBy("status").parquet(out_dir)
-    return out_dir, out_dir
-
-
-def _clean(spark: SparkSession, tagged_path: str) -> DataFrame:
-    # A filter on the partition column reads only the valid folder.
-    rows = spark.read.parquet(tagged_path).filter(F.col("status") == "valid")
-    return rows.select("userId", "movieId", "rating", "rated_at")
-
-
-def _quarantined(spark: SparkSession, tagged_path: str) -> DataFrame:
-    rows = spark.read.parquet(tagged_path).filter(F.col("status") != "valid")
-    return rows.select("userId", "movieId", "rating", "rated_at", F.col("status").alias("reason"))
+    valid, bad = split_valid(raw, reason)
+    paths = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    valid.distinct().write.parquet(paths[0])
+    bad.distinct().write.parquet(paths[1])
+    return paths
 
 
 def ratings_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The clean ratings table: valid ratings, exact repeats collapsed."""
-    clean_path, _ = ingest_ratings(ratings(spark, tables), fresh_dir(spark, "ratings_ingest"))
-    return _clean(spark, clean_path)
+    clean, _ = ingest_ratings(ratings(spark, tables), fresh_dir(spark, "ratings_ingest"))
+    return spark.read.parquet(clean)
 
 
 RATINGS_INGEST_SQL = f"SELECT DISTINCT * FROM ratings WHERE {VALID_RATING_PREDICATE}"
@@ -86,8 +74,8 @@ RATINGS_INGEST_SQL = f"SELECT DISTINCT * FROM ratings WHERE {VALID_RATING_PREDIC
 
 def ratings_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct invalid rating rows with the reason they were held back, as the ingest writes them."""
-    _, tagged_path = ingest_ratings(ratings(spark, tables), fresh_dir(spark, "ratings_ingest"))
-    return _quarantined(spark, tagged_path)
+    _, quarantine = ingest_ratings(ratings(spark, tables), fresh_dir(spark, "ratings_ingest"))
+    return spark.read.parquet(quarantine)
 
 
 RATINGS_QUARANTINE_SQL = """
@@ -279,13 +267,15 @@ FROM j WHERE linked IS NULL OR tmdbId IS NULL OR known IS NULL
 
 
 def ratings_enriched(spark: SparkSession, tables: str) -> DataFrame:
-    """Each rating with its catalog film through the links bridge; unmatched ratings stay."""
+    """Each rating with its catalog film through the links bridge; unmatched ratings stay.
+
+    Links meet the catalog first, so the ratings are joined once.
+    """
     links = load(spark, tables, "links").select("movieId", "tmdbId")
     films = catalog_ids(spark, tables).select("tmdbId", "title", "original_language", "genres")
     return (
         ratings(spark, tables)
-        .join(links, "movieId", "left")
-        .join(films, "tmdbId", "left")
+        .join(links.join(films, "tmdbId", "left"), "movieId", "left")
         .select("userId", "movieId", "rating", "rated_at", "tmdbId", "title", "original_language", "genres")
     )
 
@@ -377,7 +367,7 @@ def favourite_titles(spark: SparkSession, tables: str) -> DataFrame:
         F.col("tmdbId").isNotNull() & F.col("title").isNotNull()
     ).distinct()
     favs = user_favourites(spark, tables).select("userId", "movieId")
-    return favs.join(links, "movieId").join(titles, "tmdbId").select("userId", "title").distinct()
+    return favs.join(links.join(titles, "tmdbId"), "movieId").select("userId", "title").distinct()
 
 
 def user_profile_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -407,9 +397,7 @@ def favourite_details(spark: SparkSession, tables: str) -> DataFrame:
     )
     return (
         user_favourites(spark, tables)
-        .join(links, "movieId")
-        .join(films, "tmdbId")
-        .join(credits, "tmdbId")
+        .join(links.join(films, "tmdbId").join(credits, "tmdbId"), "movieId")
         .select("userId", "movieId", "tmdbId", "original_title", "cast", "crew")
     )
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from cinespark.plans import people, ratings
+from cinespark.plans import catalog, people, ratings
 from cinespark.sources.tables import SCHEMAS
 from cinespark.streaming.showtimes import top_durations_batch
 
@@ -137,6 +137,15 @@ def test_ingest_quarantines_off_scale_ratings(spark, bad):
     assert reasons == [(1, "rating_out_of_range"), (2, "missing_rating")]
 
 
+def test_catalog_ingest_tells_ids_apart_by_their_text(spark):
+    rows = [{"id": i, "title": "A"} for i in ("7", "007", "7", "x", "x", None)]
+    tables = write_tables(spark, movies_metadata=rows)
+    clean, quarantine = catalog.ingest_catalog(catalog.catalog(spark, tables), tempfile.mkdtemp(prefix="cinespark-fixture-"))
+    assert [r.id for r in spark.read.parquet(clean).collect()] == [7, 7]
+    held = {(r.id, r.title, r.reason) for r in spark.read.parquet(quarantine).collect()}
+    assert held == {("x", "A", "bad_id"), (None, "A", "bad_id")}
+
+
 def test_page_report_and_extracts(spark):
     when = datetime(2019, 12, 1)
     # Made-up pages for the test: a listing, a seat plan, an ad and a cut-off page.

@@ -1,6 +1,5 @@
 """Scalar column functions on small hand-made rows, odd values included."""
 
-from pyspark.sql import functions as F
 
 from cinespark.functions import columns as C
 from cinespark.functions.text import english_stop_words, terms
@@ -117,10 +116,9 @@ def test_terms_case_does_not_matter(spark):
     df = one_col(spark, ["Red FOX", "red fox"])
     a, b = col_values(df, terms("v"))
     assert a == b == ["red", "fox"]
-    assert F is not None
 
 
-def test_record_list_names_python_fallback(spark):
+def test_record_list_names_in_other_forms(spark):
     df = one_col(
         spark,
         [
@@ -128,16 +126,20 @@ def test_record_list_names_python_fallback(spark):
             "[{'id': 2, 'name': 'A',},]",
             "[{'id': 3, 'name': 'x\\x41', 'on': True}]",
             "[{'id': 4, 'name': 'B'}]",
+            "[{'id': 5, 'name': 'caf\\xe9'}]",
+            "[{'id': 6, 'name': 'D'}] x [ ]",
             "[1, 2]",
             "not a list",
             None,
         ],
     )
-    assert col_values(df, C.record_list_names_with_fallback("v")) == [
+    assert col_values(df, C.record_list_names("v")) == [
         [None],
         ["A"],
         ["xA"],
         ["B"],
+        ["caf\u00e9"],
+        None,
         None,
         None,
         None,
