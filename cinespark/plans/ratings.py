@@ -112,29 +112,16 @@ def ratings_min_support(
     return min_support_filter(ratings(spark, tables), "userId", "movieId", min_user, min_item)
 
 
-RATINGS_MIN_SUPPORT_SQL = """
-SELECT * FROM ratings
-WHERE userId IN (SELECT userId FROM ratings GROUP BY userId HAVING count(*) >= 3)
-  AND movieId IN (SELECT movieId FROM ratings GROUP BY movieId HAVING count(*) >= 3)
-"""
-
-
 def ratings_per_user(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per user after the minimum-support filter."""
     return ratings_min_support(spark, tables).groupBy("userId").agg(F.count(F.lit(1)).alias("ratings"))
 
 
-RATINGS_PER_USER_SQL = f"SELECT userId, count(*) AS ratings FROM ({RATINGS_MIN_SUPPORT_SQL}) GROUP BY userId"
-
-
 def ratings_per_movie(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per movie after the minimum-support filter."""
     return ratings_min_support(spark, tables).groupBy("movieId").agg(F.count(F.lit(1)).alias("ratings"))
 
 
-RATINGS_PER_MOVIE_SQL = f"SELECT movieId, count(*) AS ratings FROM ({RATINGS_MIN_SUPPORT_SQL}) GROUP BY movieId"
-
-
 def mean_rating_per_movie(spark: SparkSession, tables: str) -> DataFrame:
     """Mean of the non-NULL ratings per movie after the support filter."""
     value = F.when(~F.isnan("rating"), F.col("rating"))
@@ -143,12 +130,6 @@ def mean_rating_per_movie(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-MEAN_RATING_PER_MOVIE_SQL = f"""
-SELECT movieId, avg(rating) AS mean_rating, count(rating) AS rated
-FROM ({RATINGS_MIN_SUPPORT_SQL}) GROUP BY movieId
-"""
-
-
 def rating_histogram(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
     """Equal-width bin counts of the valid, distinct rating values."""
     return histogram(clean_ratings(spark, tables), "rating", bins)
@@ -188,25 +169,16 @@ def ratings_per_user_histogram(spark: SparkSession, tables: str, bins: int = 10)
     return histogram(ratings_per_user(spark, tables), "ratings", bins)
 
 
-RATINGS_PER_USER_HISTOGRAM_SQL = histogram_sql(RATINGS_PER_USER_SQL, "CAST(ratings AS DOUBLE)")
-
-
 def ratings_per_movie_histogram(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
     """Equal-width bins of the per-movie rating counts after the support filter."""
     return histogram(ratings_per_movie(spark, tables), "ratings", bins)
 
 
-RATINGS_PER_MOVIE_HISTOGRAM_SQL = histogram_sql(RATINGS_PER_MOVIE_SQL, "CAST(ratings AS DOUBLE)")
-
-
 def mean_rating_histogram(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
     """Equal-width bins of the per-movie mean ratings after the support filter."""
     return histogram(mean_rating_per_movie(spark, tables), "mean_rating", bins)
 
 
-MEAN_RATING_HISTOGRAM_SQL = histogram_sql(MEAN_RATING_PER_MOVIE_SQL, "mean_rating")
-
-
 def movie_mean_rating_all(spark: SparkSession, tables: str) -> DataFrame:
     """Mean valid rating and number of valid ratings per movie, with no support filter."""
     return valid_ratings(spark, tables).groupBy("movieId").agg(

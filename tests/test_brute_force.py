@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from cinespark.functions.text import english_stop_words
-from cinespark.plans import catalog, cinema, overview, people, seating
+from cinespark.plans import catalog, cinema, overview, people, ratings, seating
 from cinespark.sources.pages import parse_page
 from cinespark.sources.tables import load
 from tests.helpers import tables_dir
@@ -161,3 +161,18 @@ def test_title_lookups_agree_with_all_pairs(spark):
     assert sorted(map(tuple, asked[key].itertuples(index=False))) == sorted(map(tuple, mine[key].itertuples(index=False)))
     squashed = {t.replace(" ", "").lower() for t in asked.query_title}
     assert len(squashed) == 1
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_supported_ratings_equal_pandas(spark, sf):
+    tables = tables_dir(sf)
+    rows = pd.read_parquet(f"{tables}/ratings.parquet")
+    enough = [rows[key].map(rows[key].value_counts()).ge(3) for key in ("userId", "movieId")]
+    kept = rows[enough[0] & enough[1]]
+    assert ratings.ratings_min_support(spark, tables).count() == len(kept)
+    for job, key in ((ratings.ratings_per_user, "userId"), (ratings.ratings_per_movie, "movieId")):
+        assert {r[key]: r.ratings for r in job(spark, tables).collect()} == kept[key].value_counts(dropna=False).to_dict()
+    means = kept.groupby("movieId")["rating"].agg(["mean", "count"])
+    got = ratings.mean_rating_per_movie(spark, tables).toPandas().set_index("movieId").sort_index()
+    assert got["rated"].tolist() == means["count"].tolist()
+    assert got["mean_rating"].astype(float).tolist() == pytest.approx(means["mean"].tolist(), nan_ok=True)
