@@ -39,7 +39,7 @@ def earlier_copies(routes: list[Places], width: int):
     held = {segment: places for route in routes if len(route) > 1 for segment, places in route.items()}
     ids, starts, ends, firsts = [], [], [], []
     for segment, (docs, places) in chain.from_iterable(route.items() for route in routes):
-        found = sorted(zip(docs, places, strict=True))
+        found = sorted(set(zip(docs, places, strict=True)))
         if segment in held:
             firsts.append(found[0])
         for doc, place in found[1:]:
@@ -69,7 +69,8 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
 
     Earlier means in a document with a smaller id, or further front in the same
     one.  Strings are judged on the input, never across documents, and
-    occurrences may overlap.  Per row: ``doc_id``, ``n_units`` (bytes),
+    occurrences may overlap.  Rows that repeat a document are no copies of each
+    other and are cut alike.  Per row: ``doc_id``, ``n_units`` (bytes),
     ``n_removed``, ``n_spans`` (removed runs) and ``kept``.  Texts shorter than
     ``width``, empty and NULL texts and documents without an id stay whole.
     """
