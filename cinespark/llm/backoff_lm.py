@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinespark.llm.repeats import LOWER, word_hashes
+from cinespark.llm.repeats import LOWER, MULTIPLIER, mix_bits, word_hashes
 from cinespark.llm.texts import arrow_schema, bodies
 from cinespark.session import fresh_dir
 
@@ -55,12 +55,14 @@ def trains(doc_id: int | None, folds: int, held_out: int) -> bool:
     return zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % folds != held_out
 
 
-def discounts(counts: np.ndarray, most: int = 5) -> np.ndarray:
+def discounts(pairs_seen: np.ndarray, most: int = 5) -> np.ndarray:
     """Katz's Good-Turing factor for each count from 0 to ``most``; higher counts keep theirs.
 
-    A factor that too few pairs would put outside (0, 1) becomes r / (r + 1).
+    ``pairs_seen`` holds for each count up to ``most`` + 1 how many pairs of the
+    whole collection have it.  A factor that too few pairs would put outside
+    (0, 1) becomes r / (r + 1).
     """
-    of = np.bincount(np.minimum(counts, most + 2), minlength=most + 3).astype(float)
+    of = pairs_seen.astype(float)
     out = np.ones(most + 1)
     last = (most + 1) * of[most + 1] / max(of[1], 1)
     for r in range(1, most + 1):
@@ -70,10 +72,32 @@ def discounts(counts: np.ndarray, most: int = 5) -> np.ndarray:
     return out
 
 
+def count_pairs_seen(docs: DataFrame, folds: int, held_out: int, most: int = 6) -> np.ndarray:
+    """For each count up to ``most``, how many word pairs occur that often in the documents to learn from."""
+    schema = arrow_schema(ddl := "pair long, seen long")
+
+    def count(batches):
+        for batch in batches:
+            learnt = [tokens(b.as_py()) for i, b in zip(batch["doc_id"], batch["body"], strict=True) if trains(i.as_py(), folds, held_out)]
+            if learnt:
+                pairs = np.concatenate([mix_bits(np.append(START, words[:-1])) * MULTIPLIER + words for words in learnt])
+                pair, seen = np.unique(pairs, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(seen)], schema=schema)
+
+    seen = bodies(docs).mapInArrow(count, ddl).groupBy("pair").agg(F.sum("seen").alias("seen"))
+    out = np.zeros(most + 1, np.int64)
+    for row in seen.where(F.col("seen") <= most).groupBy("seen").agg(F.count("*").alias("n")).collect():
+        out[row.seen] = row.n
+    return out
+
+
 class Pairs:
-    """The model's part for some first words: ``first``, ``second`` and how often each pair was seen."""
+    """The model's part for some first words: ``first``, ``second`` and how often each pair was seen.
+
+    ``pairs_seen`` is what ``discounts`` needs; without it these are all pairs of the collection.
+    """
 
-    def __init__(self, first, second, second_count, seen, total: float):
+    def __init__(self, first, second, second_count, seen, total: float, pairs_seen: np.ndarray | None = None):
         order = np.lexsort((second, first))
         first, second, second_count, seen = first[order], second[order], second_count[order], seen[order]
         new = np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
@@ -84,7 +108,9 @@ class Pairs:
         start = np.flatnonzero(np.concatenate([[True], self.first[1:] != self.first[:-1]]))
         size = np.diff(start, append=len(at))
         before = np.repeat(np.add.reduceat(count, start), size)
-        factor = np.append(discounts(count[count > 0]), 1.0)[np.minimum(count, 6)]
+        if pairs_seen is None:
+            pairs_seen = np.bincount(np.minimum(count, 7), minlength=8)
+        factor = np.append(discounts(pairs_seen), 1.0)[np.minimum(count, 6)]
         share = np.where(count > 0, factor * count / np.maximum(before, 1), 0.0)
         # Where every count is too high for a discount, one more occurrence stands for all other words.
         full = np.repeat(np.add.reduceat(share, start) > 1 - 1e-9, size)
@@ -97,7 +123,7 @@ class Pairs:
         self.known = count > 0
 
 
-def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, chunk_docs: int = 2500, path: str | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, chunk_docs: int = 2500, path: str | None = None, part_docs: int = 5000) -> DataFrame:
     """Per row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Documents whose id's CRC-32 modulo ``folds`` is ``held_out`` are scored but
@@ -105,12 +131,13 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, chunk_docs:
     or empty text is its end symbol alone.  The model's parts are stored under
     ``path``, by default a new shared folder, partitioned by kind; numbers in
     them are ``packed``, probabilities as the bits of 32-bit floats.  Words are
-    told apart by 64-bit hashes; discounts are estimated within each part.
+    told apart by 64-bit hashes.  The model has a part for every ``part_docs``
+    rows; scores do not depend on it, as all parts share their discounts.
     """
     spark = docs.sparkSession
     path = path or fresh_dir(spark, "backoff_model")
     rows = docs.count()
-    parts = max(1, -(-rows // 5000))
+    parts = max(1, -(-rows // part_docs))
     texts = bodies(docs).withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.length("body")), F.lit(max(1, rows // chunk_docs))))
     counted = arrow_schema(counted_ddl := "chunk long, word long, seen long")
 
@@ -129,6 +156,7 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, chunk_docs:
     by_word = learnt.groupBy("word").agg(F.sum("seen").alias("seen"))
     size = by_word.agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     total = float(size.n + size.v + 1)
+    pairs_seen = count_pairs_seen(docs, folds, held_out)
     dealt = texts.repartition("chunk")
     counts = dealt.mapInArrow(count_words, counted_ddl).withColumn("seen", F.sum("seen").over(Window.partitionBy("word")))
     asked = arrow_schema(ASKED)
@@ -172,7 +200,7 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, chunk_docs:
             out = [("documents", -1, row["chunk"], row["first"], b"", b"", b"") for row in rows]
         else:
             kinds = {"first": np.uint64, "second": np.uint32, "second_count": np.int64, "seen": np.int64}
-            pairs = Pairs(*(np.concatenate([unpacked(row[k]) for row in rows]).astype(kind) for k, kind in kinds.items()), total)
+            pairs = Pairs(*(np.concatenate([unpacked(row[k]) for row in rows]).astype(kind) for k, kind in kinds.items()), total, pairs_seen)
             begin = 0
             for row in rows:
                 times, docs = unpacked(row["times"]), unpacked(row["docs"])
