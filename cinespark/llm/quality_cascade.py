@@ -10,6 +10,7 @@ rule rejects it.
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
@@ -65,6 +66,12 @@ class Page:
         """Lines equal to an earlier line."""
         return len(self.lines) - len(set(self.lines))
 
+    @cached_property
+    def dup_line_chars(self) -> int:
+        """Code points of words in lines equal to an earlier line."""
+        seen = Counter(self.lines)
+        return sum((n - 1) * len(line.translate(None, NOT_CHARACTERS)) for line, n in seen.items() if n > 1)
+
     @cached_property
     def n_repeat_words(self) -> int:
         """Words covered by 5-word windows that occur at least twice, first occurrences included."""
@@ -101,7 +108,7 @@ class Rule(NamedTuple):
 
 RULES = (
     Rule("many_symbols", lambda p: 10 * p.n_symbols > p.n_words),
-    Rule("repeated_lines", lambda p: 10 * p.n_dup_lines > 3 * len(p.lines)),
+    Rule("repeated_lines", lambda p: 10 * p.dup_line_chars > 3 * p.word_chars),
     Rule("odd_word_length", lambda p: not 2 * p.n_words <= p.word_chars <= 25 * p.n_words),
     Rule("shouting", lambda p: 2 * p.count(UPPER) > p.count(LETTERS) > 0),
 )
