@@ -50,6 +50,21 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float =
     )
 
 
+def with_shares(docs: DataFrame, name: str, weights: tuple[int, ...], total: float, seed: int) -> DataFrame:
+    """``docs`` and a struct column ``name`` with ``size``, ``source_size``, ``target`` and ``copies`` of each row."""
+    per_source = docs.select("source", word_count("text").alias("size")).groupBy("source")
+    shares = targets(per_source.agg(F.sum("size").alias("source_size")), weights, total)
+    size, share = F.col(name), F.col(f"{name}_")
+    rate = F.when(share["source_size"] > 0, share["target"] / share["source_size"]).otherwise(F.lit(0.0))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
+    values = size.alias("size"), share["source_size"].alias("source_size"), share["target"].alias("target"), copies.alias("copies")
+    # Counted before the join, which need not move the texts then.
+    sized = docs.withColumn(name, word_count("text"))
+    joined = sized.join(shares.select(F.struct("*").alias(f"{name}_")), F.col("source").eqNullSafe(share["source"]), "left")
+    return joined.withColumn(name, F.struct(*values)).drop(f"{name}_")
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = 1.5, seed: int = 17) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies`` of each row.
 
@@ -57,22 +72,18 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = 1.5,
     no copies.  Rows that repeat a document draw alike.  The four new columns
     replace columns of the same names.
     """
-    added = ["size", "source_size", "target", "copies"]
-    sized = docs.drop(*added).withColumn("size", word_count("text"))
-    per_source = docs.select("source", word_count("text").alias("size")).groupBy("source")
-    shares = targets(per_source.agg(F.sum("size").alias("source_size")), weights, total)
-    shares = shares.withColumnRenamed("source", "share_of")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    whole = F.floor(rate)
-    return (
-        sized.join(shares, F.col("source").eqNullSafe(F.col("share_of")), "left")
-        .drop("share_of")
-        .withColumn("copies", (whole + (draw < rate - whole).cast("long")).cast("long"))
-    )
+    rows = docs.drop("size", "source_size", "target", "copies")
+    name = free_name(rows)
+    return with_shares(rows, name, weights, total, seed).select("*", f"{name}.*").drop(name)
+
+
+def repeat_rows(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = 1.5, seed: int = 17) -> DataFrame:
+    """Each row of ``docs``, all its columns, as often as the ``copies`` of ``mix`` say."""
+    name = free_name(docs)
+    rows = with_shares(docs, name, weights, total, seed)
+    return rows.withColumn(name, F.explode(F.array_repeat(F.lit(1), F.col(name)["copies"].cast("int")))).drop(name)
 
 
-def repeat_rows(mixed: DataFrame) -> DataFrame:
-    """Each row of ``mix`` as often as its ``copies`` say, without the mixing columns."""
-    rows = mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-    return rows.drop("copy", "size", "source_size", "target", "copies")
+def free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    return "mixing" + "_" * max(map(len, docs.columns))

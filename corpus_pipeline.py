@@ -33,7 +33,7 @@ def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeat documents so that the sources reach their target shares."""
-    return source_mixing.repeat_rows(source_mixing.mix(docs))
+    return source_mixing.repeat_rows(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
