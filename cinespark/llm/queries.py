@@ -11,15 +11,18 @@ from cinespark.llm import (
     backoff_lm,
     decontamination,
     jaccard_join,
+    main_text,
     phrase_dedup,
     pii,
     quality_cascade,
     source_mixing,
     suffix_dedup,
     token_files,
+    vector_codes,
     wordpiece_counts,
 )
 from cinespark.llm.texts import map_rows
+from cinespark.llm.vectors import whole_vectors
 from cinespark.session import checkpoint_root, fresh_dir
 
 
@@ -108,3 +111,15 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document's text is under a back-off model of the collection."""
     return backoff_lm.score_texts(table(spark, tables, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The product code of each vector and how far it is from the vector."""
+    vectors = whole_vectors(table(spark, tables, "embeddings"), F.col("vec_id").alias("id"), "label")
+    coded = vector_codes.compress_vectors(vectors)
+    return coded.select(F.col("id").alias("vec_id"), "code", "error", "label_error", "codebooks_sha256")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(table(spark, tables, "pages"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,6 +44,31 @@ def map_rows(frame: DataFrame, work: Callable[[dict[str, list]], dict[str, objec
     return frame.mapInArrow(run, ddl)
 
 
+def byte_slices(batch: pa.RecordBatch, name: str, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose ``name`` column holds at most ``most`` bytes, or one longer row."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        done = ends[start - 1] if start else 0
+        stop = max(int(np.searchsorted(ends, done + most, "right")), start + 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def map_slices(frame: DataFrame, name: str, work: Callable[[dict[str, list]], dict[str, object]], ddl: str) -> DataFrame:
+    """Like ``map_rows``, a few megabytes of the long column ``name`` at a time."""
+    schema = arrow_schema(ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, name):
+                out = work({column: part.column(column) for column in part.schema.names})
+                yield pa.RecordBatch.from_arrays([_column(out[f.name], f.type) for f in schema], schema=schema)
+
+    return frame.mapInArrow(run, ddl)
+
+
 def _column(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
