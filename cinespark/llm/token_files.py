@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinespark.llm.texts import arrow_schema, bodies
+from cinespark.llm.texts import arrow_schema, bodies, byte_slices
 
 # Values in a word by selector; each has 60 // count bits.
 COUNTS = (0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
@@ -130,7 +130,7 @@ class WordwiseEncoder:
     anew, which bounds its memory.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 800_000):
+    def __init__(self, tokenizer_json: str, remember: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.remember = Tokenizer.from_str(tokenizer_json), remember
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -203,13 +203,13 @@ BLOCKS = (
 )
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 2, batch_chars: int = 1 << 21) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 2, batch_bytes: int = 1 << 21) -> None:
     """Encode every text, append ``end_id`` to each and write the blocks to the new folder ``path``.
 
     Each part file is one shard, holding a range of ids; ``first_token`` counts
     within the shard.  Rows without an id come first; rows that share an id
     follow each other, ordered by text.  NULL and empty texts have the end id
-    alone.  ``batch_chars`` is the text packed at a time; a longer document is
+    alone.  ``batch_bytes`` is the text packed at a time; a longer document is
     a block of its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -217,16 +217,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
     def run(batches):
         shard, block, first = TaskContext.get().partitionId(), 0, 0
-        for batch in filter(len, batches):
-            sizes = np.cumsum([len(body) for body in batch.column("body").to_pylist()]) // batch_chars
-            edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
-            for begin, end in zip(edges, edges[1:], strict=False):
-                part = batch.slice(begin, end - begin)
-                found, counts = encoder(shared.value).encode([body.decode() for body in part.column("body").to_pylist()])
+        for batch in batches:
+            for part in byte_slices(batch, "body", batch_bytes):
+                found, counts = encoder(shared.value).encode([body.as_py().decode() for body in part.column("body")])
                 ids = np.insert(found, np.cumsum(counts), end_id)
                 row = [shard, block, first, len(ids), part.column("doc_id").to_pylist(), counts + 1, pack(ids).tobytes()]
                 yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema, strict=True)], schema=schema)
                 block, first = block + 1, first + len(ids)
+            pa.default_memory_pool().release_unused()
 
     rows = bodies(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "body")
     rows.mapInArrow(run, BLOCKS).write.parquet(path)
