@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinespark.llm.texts import bodies, map_rows
+from cinespark.llm.texts import bodies, free_name, map_rows
 
 # Lower-cases A-Z and turns every ASCII byte that is no letter or digit into a space.
 WORD_BYTES = bytes(
@@ -160,5 +160,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     Only the ids of documents with passages are joined back; a row without an
     id is dropped if any such row holds a passage.
     """
-    hit = find_passages(docs, benchmark, size).where(F.size("hits") > 0).select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit.distinct(), docs["doc_id"].eqNullSafe(F.col("hit_id")), "left_anti")
+    hit_id = free_name(docs)
+    hit = find_passages(docs, benchmark, size).where(F.size("hits") > 0).select(F.col("doc_id").alias(hit_id))
+    return docs.join(hit.distinct(), docs["doc_id"].eqNullSafe(F.col(hit_id)), "left_anti")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinespark.llm.repeats import LOWER, gram_hashes, mix_bits, word_hashes
-from cinespark.llm.texts import arrow_schema, bodies, map_rows
+from cinespark.llm.texts import arrow_schema, bodies, free_name, map_rows
 from cinespark.session import fresh_dir
 
 
@@ -238,5 +238,6 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     Rows without an id stay; so does every row of an id that stays.
     """
-    later = similar_documents(docs, size, percent).where("component_id < doc_id").select(F.col("doc_id").alias("later_id"))
-    return docs.join(later.distinct(), docs["doc_id"] == F.col("later_id"), "left_anti")
+    later_id = free_name(docs)
+    later = similar_documents(docs, size, percent).where("component_id < doc_id").select(F.col("doc_id").alias(later_id))
+    return docs.join(later.distinct(), docs["doc_id"] == F.col(later_id), "left_anti")

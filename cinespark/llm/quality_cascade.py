@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import time
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -167,13 +168,13 @@ def assess(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_size: int =
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_size: int = 300) -> DataFrame:
-    """The rows of ``docs``, all columns, that no rule rejects; judged in the same pass."""
+    """The rows of ``docs``, all columns, that no rule rejects; only texts are sent to Python."""
     ordered = measured_order(docs, rules, sample_size)
 
-    def run(batches):
-        for batch in batches:
-            pages = (Page((text.as_py() or "").encode()) for text in batch.column("text"))
-            keep = [not base_failed(page) and not any(rule.rejects(page) for rule in ordered) for page in pages]
-            yield batch.filter(keep)
+    @F.arrow_udf("boolean")
+    def good(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            pages = (Page((text.as_py() or "").encode()) for text in texts)
+            yield pa.array([not base_failed(page) and not any(rule.rejects(page) for rule in ordered) for page in pages], pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(good(F.col("text").cast("string")))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinespark.llm.texts import free_name
+
 WEIGHTS = (5, 2, 1)
 
 
@@ -82,8 +84,3 @@ def repeat_rows(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: floa
     name = free_name(docs)
     rows = with_shares(docs, name, weights, total, seed)
     return rows.withColumn(name, F.explode(F.array_repeat(F.lit(1), F.col(name)["copies"].cast("int")))).drop(name)
-
-
-def free_name(docs: DataFrame) -> str:
-    """A column name that ``docs`` does not have."""
-    return "mixing" + "_" * max(map(len, docs.columns))

@@ -24,6 +24,11 @@ def bodies(docs: DataFrame, *extra: str, doc_id: str = ID, text: str = TEXT) ->
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), body.alias("body"), *extra)
 
 
+def free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    return "own" + "_" * max(map(len, docs.columns))
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a DDL column list, as Spark expects it back."""
     from pyspark.sql.pandas.types import to_arrow_schema
