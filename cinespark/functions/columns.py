@@ -141,7 +141,7 @@ def _literal_names(texts):
         if text is not None:
             try:
                 parsed = ast.literal_eval(text)
-            except (ValueError, SyntaxError, MemoryError, RecursionError):
+            except (ValueError, TypeError, SyntaxError, MemoryError, RecursionError):
                 parsed = None
             if isinstance(parsed, list) and all(isinstance(r, dict) for r in parsed):
                 value = [None if r.get("name") is None else str(r.get("name")) for r in parsed]

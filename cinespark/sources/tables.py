@@ -144,6 +144,12 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base: str, name: str) -> str:
+    """Path of table ``name`` for a stream: a pattern, since streams take folders or patterns, not single files."""
+    path = table_path(base, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``base`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))

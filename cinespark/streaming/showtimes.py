@@ -2,13 +2,14 @@
 
 A logical batch is the calendar date of ``arrived_at``.  Late rows (snapshots
 that arrive out of order) can reach a day after other micro-batches already
-delivered rows of that day.  So each micro-batch appends its own longest shows
+delivered rows of that day.  So each micro-batch stores its own longest shows
 per day, and reading the result ranks the stored rows of all batches.  The
 longest shows of a day are among the longest of its batches, so the result
 always equals the one computed over everything seen so far.
 
-The query checkpoints its source offsets; a micro-batch that is retried after
-a failure appends rows that are already stored, and repeats count once.
+The query checkpoints its source offsets.  Every micro-batch has a folder of
+its own under its number, which a retry after a failure writes anew.  So the
+output folder belongs to one checkpoint.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinespark.functions.columns import leading_int
 from cinespark.operators.relational import top_k_per_key
 from cinespark.session import checkpoint_root, fresh_dir
-from cinespark.sources.tables import SHOW_FEED, table_path
+from cinespark.sources.tables import SHOW_FEED, stream_path
 
 FEED_COLUMNS = [f.name for f in SHOW_FEED.fields]
 
@@ -47,18 +48,14 @@ def top_durations_batch(feed: DataFrame, k: int = 10, title: str | None = None)
     return _ranked(_prepare(rows).distinct(), k)
 
 
-def _append_to(out_dir: str, k: int):
-    """Stores each micro-batch's own top ``k`` per day.
+def _store_in(out_dir: str, k: int):
+    """Stores each micro-batch's own top ``k`` per day in the batch's folder."""
 
-    Stored rows are never rewritten, so a crash cannot lose them, and a batch
-    that is retried only adds rows that are already there.
-    """
-
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         rows = _ranked(_prepare(batch).distinct(), k).drop("rank")
-        rows.write.mode("append").partitionBy("batch_date").parquet(out_dir)
+        rows.write.mode("overwrite").partitionBy("batch_date").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    return append
+    return store
 
 
 def run_top_durations_stream(
@@ -85,7 +82,7 @@ def run_top_durations_stream(
     if title is not None:
         stream = stream.filter(F.col("movie") == title)
     query = (
-        stream.writeStream.foreachBatch(_append_to(out_dir, k))
+        stream.writeStream.foreachBatch(_store_in(out_dir, k))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
@@ -95,13 +92,6 @@ def run_top_durations_stream(
     return query
 
 
-def feed_source(tables: str) -> str:
-    """Stream source path of the show feed table: a glob, since the file source
-    takes folders or patterns rather than a single file."""
-    path = table_path(tables, "show_feed")
-    return path[:-1] + "[" + path[-1] + "]"
-
-
 def read_result(spark: SparkSession, out_dir: str, columns: list[str], k: int = 10) -> DataFrame:
     """The top ``k`` per day over all stored batches, with the given columns."""
     stored = _prepare(spark.createDataFrame([], SHOW_FEED)).schema
@@ -127,7 +117,7 @@ SHOW_ROW_COLUMNS = [
 def stream_batch_top_durations(spark: SparkSession, tables: str) -> DataFrame:
     """The ten longest shows of each arrival day, computed as a stream."""
     run = fresh_dir(spark, "top_durations")
-    run_top_durations_stream(spark, feed_source(tables), f"{run}/out", f"{run}/checkpoint")
+    run_top_durations_stream(spark, stream_path(tables, "show_feed"), f"{run}/out", f"{run}/checkpoint")
     return read_result(spark, f"{run}/out", TOP_DURATION_COLUMNS)
 
 
@@ -143,6 +133,6 @@ def recommended_showtimes_stream(spark: SparkSession, tables: str, title: str |
         title = top_pick_title(spark, tables) or ""
     run = fresh_dir(spark, "recommended_showtimes")
     run_top_durations_stream(
-        spark, feed_source(tables), f"{run}/out", f"{run}/checkpoint", title=title
+        spark, stream_path(tables, "show_feed"), f"{run}/out", f"{run}/checkpoint", title=title
     )
     return read_result(spark, f"{run}/out", SHOW_ROW_COLUMNS)

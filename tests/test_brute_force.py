@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from cinespark.functions.text import english_stop_words
+from cinespark.functions.columns import record_list_names
 from cinespark.plans import catalog, cinema, overview, people, ratings, seating
 from cinespark.sources.pages import parse_page
 from cinespark.sources.tables import load
@@ -39,6 +40,12 @@ def test_genre_names_equal_literal_parsing(spark, sf):
         assert (None if names is None else list(names)) == want
 
 
+def test_lists_with_unhashable_parts_are_no_record_lists(spark):
+    texts = ["[{[]: 1}]", "[{{}}]", "[{'id': 1, 'name': \"O'Hara\"}]", "[" * 5000]
+    rows = spark.createDataFrame([(text,) for text in texts], "genres string").coalesce(1)
+    assert [row[0] for row in rows.select(record_list_names("genres")).collect()] == [None, None, ["O'Hara"], None]
+
+
 def test_blank_text_to_null_equals_isspace(spark):
     got = catalog.blank_text_to_null(spark, tables_dir("odd")).toPandas()
     raw = load(spark, tables_dir("odd"), "movies_metadata").toPandas()

@@ -39,9 +39,11 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
 def test_retried_batch_replaces_rather_than_repeats(spark):
     feed = load(spark, tables_dir("sf0.01"), "show_feed")
     out = os.path.join(tempfile.mkdtemp(prefix="cinespark-retry-"), "out")
-    append = st._append_to(out, 10)
-    append(feed, 0)
-    append(feed, 0)
+    store = st._store_in(out, 10)
+    store(feed, 0)
+    stored = spark.read.parquet(out).count()
+    store(feed, 0)
+    assert spark.read.parquet(out).count() == stored
     expected = st.top_durations_batch(feed).select(*st.TOP_DURATION_COLUMNS).toPandas()
     assert_same_rows(st.read_result(spark, out, st.TOP_DURATION_COLUMNS), expected)
 
