@@ -135,9 +135,9 @@ class WordwiseEncoder:
         self.tokenizer, self.remember = Tokenizer.from_str(tokenizer_json), remember
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_end = self._encode(["\n"])[0][0]
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.words, self.word_ids, self.whole = Numbering(), Lists(), np.zeros(0, bool)
         self.pieces, self.piece_ids = Numbering(), Lists()
 
@@ -169,7 +169,7 @@ class WordwiseEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
         if len(self.words) > self.remember:
-            self._forget()
+            self.forget()
         at, sizes = [], []
         for text in texts:
             words = text.split(" ")
@@ -194,7 +194,7 @@ class WordwiseEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> WordwiseEncoder:
-    """One encoder per Python worker, so that tasks share what it knows."""
+    """One encoder per Python worker; what it remembers is dropped after each task, as idle workers keep their memory."""
     return WordwiseEncoder(tokenizer_json)
 
 
@@ -224,7 +224,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                 row = [shard, block, first, len(ids), part.column("doc_id").to_pylist(), counts + 1, pack(ids).tobytes()]
                 yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema, strict=True)], schema=schema)
                 block, first = block + 1, first + len(ids)
-            pa.default_memory_pool().release_unused()
+        encoder(shared.value).forget()
+        pa.default_memory_pool().release_unused()
 
     rows = bodies(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "body")
     rows.mapInArrow(run, BLOCKS).write.parquet(path)
