@@ -105,7 +105,8 @@ def candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     same = Window.partitionBy("shingle")
-    rows = texts.mapInArrow(run, ddl).withColumn("first_set", F.min(F.struct("place", "set_id")).over(same)["set_id"])
+    # An order instead of the least struct: a struct would be shuffled with every row.
+    rows = texts.mapInArrow(run, ddl).withColumn("first_set", F.first("set_id").over(same.orderBy("place", "set_id")))
     several = F.min("set_id").over(same) != F.max("set_id").over(same)
     return rows.withColumn("several", several).where("several").drop("several")
 
