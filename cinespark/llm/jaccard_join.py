@@ -11,8 +11,9 @@ first compared with a central one, where its shared shingles come earliest:
 that set has few shingles of its own, so it joins most of a group.  Then only
 sets that are still in different components are paired, all that share enough,
 so no link between components is lost.  A shared shingle's place in both sets
-bounds what they can have in common, which rules out most pairs that miss the
-threshold.
+bounds what they can have in common, and so do short parity sketches of the
+whole sets.  Together they rule out nearly all pairs that miss the threshold,
+and never one that reaches it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from cinespark.llm.repeats import LOWER, gram_hashes, mix_bits, word_hashes
 from cinespark.llm.texts import arrow_schema, bodies, free_name, map_rows
 from cinespark.session import fresh_dir
 
+SKETCH = [f"parity_{k}" for k in range(8)]
+
 
 def shingles(body: bytes, size: int) -> np.ndarray:
     """Sorted hashes of the distinct ``size``-word shingles; of all words as one if there are fewer."""
@@ -41,6 +44,12 @@ def set_id(hashes: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(hashes.tobytes()))))
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """512 bits as eight 64-bit numbers: for each bit, whether an odd number of shingles falls on it."""
+    odd = np.bincount((hashes >> np.uint64(55)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def frequent_shingles(texts: DataFrame, size: int, share: float = 0.001, most: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
     """Shingles in at least about ``share`` of the documents and their numbers of documents.
 
@@ -121,6 +130,17 @@ def reachable(percent: int, n: Column, other_n: Column, need: Column, place: Col
     return percent * (n + other_n) <= (100 + percent) * F.least(n + need - place - 1, n - alone)
 
 
+def sketches_near(percent: int, n: Column, other_n: Column) -> Column:
+    """Whether the sketches of two sets allow them to be similar.
+
+    A shingle that only one of the sets has changes one bit, so sets with d
+    such shingles differ in d bits at most.  Similar sets have at most
+    ``(100 - percent) * (n + other_n) / (100 + percent)`` of them.
+    """
+    differing = sum((F.bit_count(F.col(k).bitwiseXOR(F.col(f"{k}_b"))) for k in SKETCH), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (n + other_n)
+
+
 def linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int, lane_size: int = 1000) -> DataFrame:
     """The ``pairs`` (``a``, ``b``: document ids) whose shingle sets are similar.
 
@@ -188,9 +208,10 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
 
     def describe(batch):
         found = [shingles(body.as_py(), size) for body in batch["body"]]
-        return {"doc_id": batch["doc_id"], "n_shingles": list(map(len, found)), "set_id": list(map(set_id, found))}
+        sketches = dict(zip(SKETCH, np.stack(list(map(parity_sketch, found)), axis=1), strict=True))
+        return {"doc_id": batch["doc_id"], "n_shingles": list(map(len, found)), "set_id": list(map(set_id, found))} | sketches
 
-    sets = map_rows(texts, describe, "doc_id long, n_shingles long, set_id long")
+    sets = map_rows(texts, describe, "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{k} long" for k in SKETCH))
     sets = written(sets, "shingle_sets")
     texts = texts.where("doc_id IS NOT NULL")
     owners = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("owner"))
@@ -218,12 +239,16 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     own = [F.col(k) for k in ("need", "place", "alone")]
     rest = rest.withColumn("smallest", smallest).where(reachable(percent, F.col("n"), F.col("smallest"), *own))
     rest = rest.withColumn("several", several).where("several").select("shingle", *columns)
+    sketches = sets.join(rest.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(*(F.first(k).alias(k) for k in SKETCH))
+    rest = written(rest.join(sketches, "set_id"), "close_sets")
+    columns += SKETCH
     other = rest.select("shingle", *(F.col(k).alias(f"{k}_b") for k in columns))
     near_sizes = (F.col("set_id") < F.col("set_id_b")) & (F.col("component") != F.col("component_b"))
     near_sizes &= (100 * F.col("n") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n"))
     need = F.least("need", "need_b")
     near_sizes &= reachable(percent, F.col("n"), F.col("n_b"), need, F.col("place"), F.col("alone"))
     near_sizes &= reachable(percent, F.col("n_b"), F.col("n"), need, F.col("place_b"), F.col("alone_b"))
+    near_sizes &= sketches_near(percent, F.col("n"), F.col("n_b"))
     pairs = rest.join(other, (rest["shingle"] == other["shingle"]) & near_sizes).groupBy("set_id", "set_id_b")
     pairs = pairs.agg(F.count("*").alias("shared"), F.min(need).alias("need")).where("shared >= need")
     more = linked(texts, by_owner(pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))), size, percent)

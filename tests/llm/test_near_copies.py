@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from cinespark.llm import jaccard_join
 from cinespark.session import checkpoint_root
@@ -31,3 +32,13 @@ def test_large_group_of_near_copies(spark, size, percent):
     found = jaccard_join.similar_documents(docs, size, percent).collect()
     assert len(set(group.values())) > 5
     assert {row.doc_id: row.component_id for row in found} == group
+
+
+def test_sketches_differ_in_no_more_bits_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 3, 90, 2000):
+        own = rng.integers(0, 2**64, size, dtype=np.uint64)
+        other = np.concatenate([own[size // 10 :], rng.integers(0, 2**64, 7, dtype=np.uint64)])
+        bits = jaccard_join.parity_sketch(own) ^ jaccard_join.parity_sketch(other)
+        differing = sum(int(part).bit_count() for part in bits.view(np.uint64))
+        assert differing <= len(np.setxor1d(own, other))
