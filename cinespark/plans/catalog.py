@@ -419,3 +419,9 @@ def build_movie_catalog(spark: SparkSession, tables: str, out_dir: str) -> str:
 def movie_catalog_build(spark: SparkSession, tables: str) -> DataFrame:
     """The wide movie catalog table, written once and read back."""
     return spark.read.parquet(build_movie_catalog(spark, tables, fresh_dir(spark, "movie_catalog")))
+
+
+def titles_by_tmdb_id(spark: SparkSession, tables: str) -> DataFrame:
+    """``(tmdbId, title)``: the smallest title of each all-digit catalog id that has one."""
+    rows = catalog(spark, tables).select(digits_id("id").alias("tmdbId"), "title")
+    return rows.filter(F.col("tmdbId").isNotNull() & F.col("title").isNotNull()).groupBy("tmdbId").agg(F.min("title").alias("title"))

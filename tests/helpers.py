@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -48,6 +49,8 @@ def _norm(v, digits):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple((k, _norm(x, digits)) for k, x in v.items())
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     return v
