@@ -23,6 +23,9 @@ WORD_BYTES = bytes(
     for b in range(256)
 )
 
+# Benchmark text that a task searches for at once.
+BLOCK_BYTES = 1 << 19
+
 
 def spaced_words(body: bytes) -> bytes:
     """The lower-cased words of a text with one space before, between and after them."""
@@ -78,7 +81,7 @@ def windows(text: bytes, size: int) -> list[bytes]:
     return [b" " + b" ".join(found[i : i + size]) + b" " for i in range(max(1, len(found) - size + 1))] if found else []
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, block_bytes: int = 1 << 19) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``hits`` and ``items``.
 
     ``hits`` are ranges of word positions (end exclusive) covered by a window
@@ -90,6 +93,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, block_b
     The benchmark is searched in blocks of about ``block_bytes`` of text, which
     bounds what a task holds; each further block is one more pass over ``docs``.
     """
+    return _judge_texts(docs, benchmark, size, block_bytes).drop("text_key")
+
+
+def text_key(text: str | Column = "text") -> Column:
+    """A digest that equal texts share; NULL counts as empty."""
+    return F.sha2(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), 256)
+
+
+def _judge_texts(docs: DataFrame, benchmark: DataFrame, size: int, block_bytes: int) -> DataFrame:
+    """The columns of :func:`find_passages` and ``text_key``.
+
+    What a row holds depends on its text alone, so results of several blocks
+    meet by text, whatever ids the rows have.
+    """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
@@ -97,14 +114,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, block_b
     found = [_search(docs, items.where(part == block).collect(), size) for block in range(blocks)]
     if blocks == 1:
         return found[0]
-    more = reduce(DataFrame.unionAll, found[1:]).where(F.size("hits") > 0).groupBy(F.col("doc_id").alias("hit_id"))
+    more = reduce(DataFrame.unionAll, found[1:]).where(F.size("hits") > 0).groupBy("text_key")
     more = more.agg(F.flatten(F.collect_set("hits")).alias("more"), F.flatten(F.collect_set("items")).alias("also"))
     return (
         found[0]
-        .join(more, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
+        .join(more, "text_key", "left")
         .withColumn("hits", F.when(F.col("more").isNull(), F.col("hits")).otherwise(F.concat("hits", "more")))
         .withColumn("items", F.when(F.col("also").isNull(), F.col("items")).otherwise(F.concat("items", "also")))
-        .select("doc_id", "n_words", "hits", "items")
+        .select("doc_id", "text_key", "n_words", "hits", "items")
     )
 
 
@@ -114,10 +131,13 @@ def _search(docs: DataFrame, items: list, size: int) -> DataFrame:
         for window in windows(spaced_words(item.text.encode()), size):
             owners[window].add(item.item_id)
     shared = docs.sparkSession.sparkContext.broadcast(dict(owners))
+    built: list[PassageSearch] = []  # Each task gets its own copy and fills it with its first batch.
 
     def work(batch):
         owners = shared.value
-        search = PassageSearch(owners)
+        if not built:
+            built.append(PassageSearch(owners))
+        search = built[0]
         n_words, hits, items = [], [], []
         for body in batch["body"]:
             text = spaced_words(body.as_py())
@@ -136,10 +156,12 @@ def _search(docs: DataFrame, items: list, size: int) -> DataFrame:
                 ids |= owners[window]
             hits.append(ranges)
             items.append(sorted(ids - {None}))
-        return {"doc_id": batch["doc_id"], "n_words": n_words, "hits": hits, "items": items}
+        return {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_words": n_words, "hits": hits, "items": items}
 
     return map_rows(
-        bodies(docs), work, "doc_id long, n_words long, hits array<struct<start: long, end: long>>, items array<string>"
+        bodies(docs, text_key().alias("text_key")),
+        work,
+        "doc_id long, text_key string, n_words long, hits array<struct<start: long, end: long>>, items array<string>",
     )
 
 
@@ -157,9 +179,10 @@ def covered(ranges: str | Column) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The rows of ``docs``, all columns, that hold no benchmark passage.
 
-    Only the ids of documents with passages are joined back; a row without an
-    id is dropped if any such row holds a passage.
+    Each row is judged by its own text; rows that share an id, or have none, do
+    not affect each other.  Only digests of the texts with passages are joined
+    back.
     """
-    hit_id = free_name(docs)
-    hit = find_passages(docs, benchmark, size).where(F.size("hits") > 0).select(F.col("doc_id").alias(hit_id))
-    return docs.join(hit.distinct(), docs["doc_id"].eqNullSafe(F.col(hit_id)), "left_anti")
+    key = free_name(docs)
+    hit = _judge_texts(docs, benchmark, size, BLOCK_BYTES).where(F.size("hits") > 0).select(F.col("text_key").alias(key)).distinct()
+    return docs.join(hit, text_key(docs["text"]) == F.col(key), "left_anti")

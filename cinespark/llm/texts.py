@@ -7,14 +7,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 ID, TEXT = "doc_id", "text"
 
 
-def bodies(docs: DataFrame, *extra: str, doc_id: str = ID, text: str = TEXT) -> DataFrame:
+def bodies(docs: DataFrame, *extra: str | Column, doc_id: str = ID, text: str = TEXT) -> DataFrame:
     """``doc_id`` and ``body``, the text's UTF-8 bytes; a NULL text is empty.
 
     Only these columns (and ``extra``) are read, so other columns of ``docs``
