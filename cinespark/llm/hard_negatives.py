@@ -178,10 +178,11 @@ def best_matches(trees: DataFrame, anchors: DataFrame, same_label: bool, most: i
             for tree, block in zip(batch["tree"], batch["anchors"]):
                 yield search(pickle.loads(block.as_py()), pickle.loads(tree.as_py()), same_label, most)
 
-    slots = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every slot gets a copy of all anchors, which size estimates leave out: merge joins keep the copies off the driver.
+    slots = max(1, min(int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions")), trees.count()))
     blocks = anchors.mapInArrow(pack, "anchors binary").withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     dealt = trees.withColumn("slot", F.pmod(F.xxhash64("tree"), F.lit(slots)).cast("int"))
-    found = dealt.join(blocks, "slot").select("tree", "anchors").mapInArrow(descend, "anchor_id long, place int, other_id long, score long")
+    found = dealt.hint("merge").join(blocks, "slot").select("tree", "anchors").mapInArrow(descend, "anchor_id long, place int, other_id long, score long")
     best = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "other_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
 
@@ -219,7 +220,7 @@ def mine_hard_negatives(
     found = best_matches(trees, anchors.select("*", F.lit(0).alias("place"), *window), True, positives)
     path = fresh_dir(vectors.sparkSession, "positives")
     found.select(F.col("anchor_id").alias("id"), F.col("rank").alias("place"), "other_id", "score").write.parquet(path)
-    best = vectors.sparkSession.read.parquet(path)
+    best = vectors.sparkSession.read.parquet(path).hint("merge")  # small as files, large in memory
 
     low, high = (F.col("score") * share / 100 for share in percent)
     searches = anchors.join(best, "id").select("id", "place", "label", "vector", F.ceil(low).alias("low"), F.floor(high).alias("high"))

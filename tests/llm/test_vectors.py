@@ -55,6 +55,12 @@ def plain_negatives(rows, every, positives, negatives, percent):
     return sorted(result)
 
 
+def test_hard_negatives_keep_copies_of_anchors_off_the_driver(spark):
+    rows = spark.createDataFrame(made_rows(4, 60), VECTORS).select("id", "label", "vector")
+    found = hard_negatives.mine_hard_negatives(rows, F.col("id") % 5 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hard_negatives_equal_all_scores_sorted(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "TREE_SIZE", 90)
     monkeypatch.setattr(hard_negatives, "ANCHOR_BLOCK", 7)
