@@ -4,7 +4,7 @@ Four formats are always reported.  Wider patterns propose further spans, which
 may overlap.  A candidate is confirmed if it is an address once "(at)" and
 "(dot)" are undone, or a number of fitting length after a word such as "call".
 Confirmed candidates are added.  Boosted trees judge the others by their shape;
-they learn on a bounded sample what confirmed ones look like.  For each kind a
+they learn on the whole collection what confirmed ones look like.  For each kind a
 threshold is calibrated on held-out candidates, and spans above it are added, too.
 
 Everything runs as SQL expressions inside one row per document; the trees are
@@ -18,7 +18,7 @@ from operator import add
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -159,54 +159,59 @@ def tree_value(node, features: Column) -> Column:
     return F.when(left, tree_value(node.leftChild(), features)).otherwise(tree_value(node.rightChild(), features))
 
 
-def thresholds(held_out: list, precision: float) -> dict[int, float]:
-    """Per kind, the lowest score from which on at least ``precision`` of the held-out candidates are confirmed."""
-    found = {}
-    for kind in range(len(KINDS)):
-        rows = sorted(((r.score, r.label) for r in held_out if r.kind == kind), reverse=True)
-        good = 0.0
-        for place, (score, label) in enumerate(rows, 1):
-            good += label
-            last_of_score = place == len(rows) or rows[place][0] < score
-            if last_of_score and good >= precision * place:
-                found[kind] = score
-    return found
+def shapes(docs: DataFrame) -> DataFrame:
+    """All candidates in ``docs``, counted by their features, by ``label`` (1 if confirmed) and by whether they are held out.
+
+    Far fewer shapes exist than candidates, so the table stays small.
+    """
+    rows = docs.select(F.explode(candidates(F.col("text"))).alias("found"))
+    label, held_out = F.col("found.confirmed").cast("double").alias("label"), (F.xxhash64("found") % 4 == 0).alias("held_out")
+    return rows.select("found.*", label, held_out).groupBy(*FEATURES, "label", "held_out").agg(F.count("*").cast("double").alias("number"))
+
+
+def thresholds(scored: DataFrame, precision: float) -> dict[int, float]:
+    """Per kind, the lowest score from which on at least ``precision`` of the held-out candidates are confirmed.
+
+    ``scored`` has ``kind``, ``label``, ``score`` and the ``number`` of such candidates.
+    """
+    sums = scored.groupBy("kind", "score").agg(F.sum("number").alias("number"), F.sum(F.col("number") * F.col("label")).alias("good"))
+    from_best = Window.partitionBy("kind").orderBy(F.desc("score"))
+    enough = F.sum("good").over(from_best) >= precision * F.sum("number").over(from_best)
+    rows = sums.select("kind", "score", enough.alias("enough")).where("enough").groupBy("kind").agg(F.min("score").alias("least"))
+    return {int(row.kind): row.least for row in rows.collect()}
 
 
-def learn_selection(docs: DataFrame, sample_docs: int, precision: float, trees: int = 8):
-    """Fit the trees on candidates of about ``sample_docs`` documents; the scoring function and the thresholds.
+def learn_selection(docs: DataFrame, precision: float, trees: int = 8):
+    """Fit the trees on the candidates of all documents; the scoring function and the thresholds.
 
-    Confirmed candidates are the positive examples.  None if the sample has no
+    Confirmed candidates are the positive examples.  None if there are no
     candidates of both sorts.
     """
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    rows = docs.select("text").sample(share, 11).select(F.explode(candidates(F.col("text"))).alias("found"))
-    rows = rows.select("found.*", F.col("found.confirmed").cast("double").alias("label"), (F.xxhash64("found") % 4 == 0).alias("held_out"))
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).checkpoint()
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(shapes(docs)).checkpoint()
     fit = rows.where("NOT held_out")
     if fit.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=5).fit(fit)
+    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=5, weightCol="number").fit(fit)
     roots = [(weight, tree._java_obj.rootNode()) for weight, tree in zip(model.treeWeights, model.trees, strict=True)]
 
     def score(features: Column) -> Column:
         return reduce(add, (F.lit(weight) * tree_value(root, features) for weight, root in roots))
 
-    held_out = rows.where("held_out").select("kind", "label", score(F.struct(*FEATURES)).alias("score"))
-    return score, thresholds(held_out.collect(), precision)
+    held_out = rows.where("held_out").select("kind", "label", "number", score(F.struct(*FEATURES)).alias("score"))
+    return score, thresholds(held_out, precision)
 
 
-def find_personal_data(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.9) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     """``doc_id`` and two sorted arrays of spans: ``exact`` and ``found``, the exact ones with those selected.
 
     A span has ``start``, ``rank`` (place in ``KINDS``) and ``end``.  Confirmed
     candidates are added, and those that the trees select.  The trees learn on
-    candidates of about ``sample_docs`` documents; ``precision`` is the share of
-    confirmed candidates that a threshold must reach.  Added spans do not
+    the candidates of all documents; ``precision`` is the share of confirmed
+    candidates that a threshold must reach.  Added spans do not
     overlap exact ones.  NULL and empty texts have no spans.
     """
     docs = docs.select("doc_id", F.when(F.col("text") != "", F.col("text")).alias("text"))
-    selection = learn_selection(docs, sample_docs, precision)
+    selection = learn_selection(docs, precision)
     rows = docs.select("doc_id", exact_spans(F.col("text")).alias("exact"), candidates(F.col("text")).alias("wide"))
     score, least = selection or (None, {})
 

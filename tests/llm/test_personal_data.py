@@ -21,3 +21,15 @@ def test_finds_other_ways_of_writing(spark):
     for k, (text, want) in enumerate(texts.items()):
         spans = [span.split(":") for span in found[k].split(",") if span]
         assert ",".join(f"{kind}:{text[int(a) : int(b)]}" for kind, a, b in spans) == want
+
+
+def test_learns_from_every_document(spark):
+    # The numbers are made up for the test.  One document of very many tells what a phone number looks like.
+    called = " ".join(f"call (702) 555-{n:04} then" for n in range(60))
+    others = " ".join(f"in {n} 200 300 cases" for n in range(100, 130))
+    text = f"{called} {others} and (702) 555-7777"
+    checkpoint_root(spark)
+    docs = spark.createDataFrame([(-4, ""), (-3, ""), (-2, ""), (-1, text)], "doc_id long, text string").coalesce(1)
+    docs = docs.unionByName(spark.range(100_000).selectExpr("id AS doc_id", "'nothing' AS text"))
+    found = pii.find_personal_data(docs).where("doc_id = -1").select(pii.listed("found")).first()[0]
+    assert found.endswith(f"phone:{len(text) - 14}:{len(text)}")
