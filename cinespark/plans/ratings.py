@@ -241,13 +241,15 @@ FROM j WHERE linked IS NULL OR tmdbId IS NULL OR known IS NULL
 def ratings_enriched(spark: SparkSession, tables: str) -> DataFrame:
     """Each rating with its catalog film through the links bridge; unmatched ratings stay.
 
-    Links meet the catalog first, so the ratings are joined once.
+    Links meet the catalog first, so the ratings are joined once.  They look
+    their film up and are not sorted, so a task's memory doesn't grow with the
+    ratings of one movie.
     """
     links = load(spark, tables, "links").select("movieId", "tmdbId")
     films = catalog_ids(spark, tables).select("tmdbId", "title", "original_language", "genres")
     return (
         ratings(spark, tables)
-        .join(links.join(films, "tmdbId", "left"), "movieId", "left")
+        .join(links.join(films, "tmdbId", "left").hint("shuffle_hash"), "movieId", "left")
         .select("userId", "movieId", "rating", "rated_at", "tmdbId", "title", "original_language", "genres")
     )
 

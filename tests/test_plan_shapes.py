@@ -61,3 +61,15 @@ def test_top_k_limits_before_the_shuffle(spark):
     df = seating.latest_snapshots(seating.show_feed(spark, tables_dir("sf0.001")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+LOOKUP_JOBS = [
+    ratings.ratings_enriched,
+]
+
+
+@pytest.mark.parametrize("job", LOOKUP_JOBS, ids=lambda j: j.__name__)
+def test_ratings_are_looked_up_and_not_sorted(spark, job):
+    plan = executed_plan(job(spark, tables_dir("sf0.001")))
+    assert "ShuffledHashJoin [" in plan
+    assert "SortMergeJoin [userId" not in plan and "SortMergeJoin [movieId" not in plan
