@@ -163,11 +163,13 @@ def min_support_filter(
 
     Both counts come from the input in one pass (this is not an iterative
     k-core).  Counting is partially aggregated, so a hot item costs one row
-    per map task; the two semi joins are planned adaptively.
+    per map task.  The two semi joins look rows up among the kept users and
+    items instead of sorting them, so a task's memory doesn't grow with the rows
+    of a hot item.
     """
     users = df.groupBy(user).count().filter(F.col("count") >= min_user).select(user)
     items = df.groupBy(item).count().filter(F.col("count") >= min_item).select(item)
-    kept = df.join(users, user, "left_semi").join(items, item, "left_semi")
+    kept = df.join(users.hint("shuffle_hash"), user, "left_semi").join(items.hint("shuffle_hash"), item, "left_semi")
     return kept.select(*df.columns)
 
 
