@@ -65,6 +65,7 @@ def test_top_k_limits_before_the_shuffle(spark):
 
 LOOKUP_JOBS = [
     ratings.ratings_per_user,
+    ratings.ratings_per_user_histogram,
     ratings.ratings_enriched,
 ]
 
