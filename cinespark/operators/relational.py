@@ -137,6 +137,27 @@ def global_positions(
     return joined.select(*df.columns, position.alias(position_col))
 
 
+def large_keys(df: DataFrame, key: str, most: int) -> DataFrame:
+    """``(key, parts)`` of keys with more than ``most`` rows: in how many parts of about that size their rows go."""
+    from cinespark.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    counts = df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("parts"))
+    return counts.filter(F.col("parts") > 1).checkpoint()
+
+
+def join_in_parts(df: DataFrame, other: DataFrame, key: str, parts: DataFrame) -> DataFrame:
+    """Inner join on ``key`` where the rows of :func:`large_keys` are dealt to several tasks.
+
+    Rows of ``other`` with such a key are repeated for each of its parts.
+    """
+    part = F.coalesce(F.pmod(F.xxhash64(*df.columns), F.col("parts")), F.lit(0)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts"), F.lit(1)) - 1))
+    dealt = df.join(F.broadcast(parts), key, "left").withColumn("_part", part).drop("parts")
+    copied = other.join(F.broadcast(parts), key, "left").withColumn("_part", copies).drop("parts")
+    return dealt.join(copied, [key, "_part"]).drop("_part")
+
+
 def split_valid(
     df: DataFrame, reason: Column
 ) -> tuple[DataFrame, DataFrame]:

@@ -7,21 +7,36 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinespark.operators.relational import large_keys
 from cinespark.plans.catalog import titles_by_tmdb_id
 from cinespark.plans.ratings import RATINGS_INGEST_SQL, valid_ratings
 from cinespark.session import fresh_dir
 from cinespark.sources.tables import load
 
 
-def store_by_movie(ratings: DataFrame, path: str, buckets: int = 200) -> DataFrame:
+def dealt_by_movie(ratings: DataFrame, buckets: int, most: int) -> DataFrame:
+    """The distinct rows of ``ratings``, each movie's in one task, or in several if it has more than ``most`` rows."""
+    parts = large_keys(ratings, "movieId", most)
+    total = parts.agg(F.sum("parts")).first()[0]
+    if total is None:
+        return ratings.repartition(buckets, "movieId").distinct()
+    others = ratings.join(F.broadcast(parts), "movieId", "left_anti").repartition(buckets, "movieId").distinct()
+    # Equal rows get the same part.
+    part = F.pmod(F.xxhash64(*ratings.columns), F.col("parts")).alias("part")
+    large = ratings.join(F.broadcast(parts), "movieId").select(*ratings.columns, part)
+    return others.unionByName(large.repartition(total, "movieId", "part").distinct().drop("part"))
+
+
+def store_by_movie(ratings: DataFrame, path: str, buckets: int = 200, most: int = 200_000) -> DataFrame:
     """Write the distinct rows of ``ratings`` to the new folder ``path``, bucketed by movie, and return the table.
 
     All rows of a movie stand in one bucket, so grouping or joining the table
-    by ``movieId`` needs no exchange of ratings.  The table is also known to
-    the session's catalog, under a new name.
+    by ``movieId`` needs no exchange of ratings.  Movies with more than ``most``
+    rows are written by several tasks, each adding a file to the bucket.  The
+    table is also known to the session's catalog, under a new name.
     """
     name = f"ratings_by_movie_{uuid.uuid4().hex[:12]}"
-    rows = ratings.repartition(buckets, "movieId").distinct()
+    rows = dealt_by_movie(ratings, buckets, most)
     rows.write.bucketBy(buckets, "movieId").sortBy("movieId", "rated_at").option("path", path).saveAsTable(name)
     return ratings.sparkSession.table(name)
 

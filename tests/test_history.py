@@ -19,3 +19,14 @@ def test_reports_by_movie_need_no_exchange(spark, tmp_path):
     }
     plan = months._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and "Exchange" not in plan
+
+
+def test_a_large_movie_is_written_by_several_tasks(spark, tmp_path):
+    rows = [(user, 7 if user % 10 else 8, 3.0, None) for user in range(200)]
+    ratings = spark.createDataFrame(rows + rows[:50], "userId bigint, movieId bigint, rating double, rated_at timestamp_ntz")
+    stored = store_by_movie(ratings, str(tmp_path / "stored"), 4, most=50)
+    assert sorted(map(tuple, stored.select("userId", "movieId").collect())) == sorted(row[:2] for row in rows)
+    sizes = stored.where("movieId = 7").groupBy("_metadata.file_name").count().collect()
+    assert len(sizes) > 1 and max(size["count"] for size in sizes) < 180
+    plan = monthly_ratings(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan

@@ -10,6 +10,8 @@ from cinespark.operators.relational import (
     duplicate_keys,
     global_positions,
     histogram,
+    join_in_parts,
+    large_keys,
     latest_per_key,
     lookup,
     min_support_filter,
@@ -100,3 +102,14 @@ def test_global_positions_match_a_sorted_numbering(spark):
     ranked = global_positions(df, ["role"], [F.desc_nulls_last("height"), F.asc("lead")], "position", 7)
     got = {(r.role, r.lead): r.position for r in ranked.collect()}
     assert got == brute_positions(rows)
+
+
+def test_rows_of_a_large_key_are_joined_in_parts(spark):
+    rows = [(n, 1 if n % 5 else 2) for n in range(100)] + [(7, 3), (8, None)]
+    left = spark.createDataFrame(rows + rows[:3], "n bigint, k bigint")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k bigint, word string")
+    parts = large_keys(left, "k", 30)
+    assert [tuple(row) for row in parts.collect()] == [(1, 3)]
+    joined = join_in_parts(left, right, "k", parts)
+    assert joined.columns == ["k", "n", "word"]
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, left.join(right, "k").collect()))
