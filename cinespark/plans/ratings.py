@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cinespark.functions.columns import VALID_RATINGS, digits_id, record_list_names, valid_rating
 from cinespark.operators.collaborative import hash_split
-from cinespark.operators.relational import duplicate_keys, histogram, min_support_filter, split_valid
+from cinespark.operators.relational import duplicate_keys, histogram, join_in_parts, large_keys, min_support_filter, split_valid
 from cinespark.plans.catalog import catalog
 from cinespark.session import fresh_dir
 from cinespark.sources.tables import load
@@ -316,9 +316,10 @@ def favourites_of(valid: DataFrame) -> DataFrame:
 
     The per-user maximum is a partial aggregate joined back on ``userId``
     (not a window), so a very active user is split by adaptive skew handling
-    instead of landing in one task.
+    instead of landing in one task.  Ratings are looked up among the maxima, not
+    sorted.
     """
-    best = valid.groupBy("userId").agg(F.max("rating").alias("rating"))
+    best = valid.groupBy("userId").agg(F.max("rating").alias("rating")).hint("shuffle_hash")
     return valid.join(best, ["userId", "rating"], "left_semi").select("userId", "movieId", "rating").distinct()
 
 
@@ -362,17 +363,20 @@ FROM t GROUP BY userId
 """
 
 
-def favourite_details(spark: SparkSession, tables: str) -> DataFrame:
-    """Original title, cast and crew of each user's favourites, through the id bridge."""
+def favourite_details(spark: SparkSession, tables: str, most: int = 200_000) -> DataFrame:
+    """Original title, cast and crew of each user's favourites, through the id bridge.
+
+    Movies with more than ``most`` ratings meet their long texts in several tasks.
+    """
     links = load(spark, tables, "links").select("movieId", "tmdbId")
     films = catalog_ids(spark, tables).select("tmdbId", "original_title")
     credits = load(spark, tables, "credits").distinct().select(
         F.col("id").alias("tmdbId"), "cast", "crew"
     )
-    return (
-        user_favourites(spark, tables)
-        .join(links.join(films, "tmdbId").join(credits, "tmdbId"), "movieId")
-        .select("userId", "movieId", "tmdbId", "original_title", "cast", "crew")
+    details = links.join(films, "tmdbId").join(credits, "tmdbId")
+    parts = large_keys(valid_ratings(spark, tables), "movieId", most)
+    return join_in_parts(user_favourites(spark, tables), details, "movieId", parts).select(
+        "userId", "movieId", "tmdbId", "original_title", "cast", "crew"
     )
 
 

@@ -67,6 +67,7 @@ LOOKUP_JOBS = [
     ratings.ratings_per_user,
     ratings.ratings_per_user_histogram,
     ratings.ratings_enriched,
+    ratings.user_favourites,
 ]
 
 
